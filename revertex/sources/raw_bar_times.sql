@@ -1,4 +1,5 @@
 -- Every raw bar row with its wall-clock time: layout A (date + ms_of_day), else the text timestamp.
+-- NaN is tested on the text form: some engines fold isnan() away using the file's min/max statistics.
 SELECT file_path,
        coalesce(
            CASE WHEN regexp_full_match(date, '[0-9]{8}') AND ms_of_day IS NOT NULL
@@ -12,9 +13,9 @@ SELECT file_path,
                           '^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2})?', 3), ''), ':00')
                     AS TIMESTAMP) END
        ) AS ts,
-       CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-       CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-       CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-       CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+       CASE WHEN lower(open::VARCHAR) LIKE '%nan' THEN NULL ELSE open END AS open,
+       CASE WHEN lower(high::VARCHAR) LIKE '%nan' THEN NULL ELSE high END AS high,
+       CASE WHEN lower(low::VARCHAR) LIKE '%nan' THEN NULL ELSE low END AS low,
+       CASE WHEN lower(close::VARCHAR) LIKE '%nan' THEN NULL ELSE close END AS close,
+       CASE WHEN lower(volume::VARCHAR) LIKE '%nan' THEN NULL ELSE volume END AS volume
 FROM minute_bars
