@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from revertex.operators import portfolio as op
 from revertex.operators import signals as os_
 from revertex.operators import trades as ot
-from revertex.operators.curves import forward_fill_minutes
+from revertex.functions.columns import dbl
+from revertex.operators.curves import forward_fill_minutes, performance_summary
 from revertex.operators.daily import daily_trend
 from revertex.params import DEFAULT, StrategyParams
 from revertex.plans.bar_jobs import clean_bars
+from revertex.session import cut_lineage
 from revertex.sources.tables import Tables
 from revertex.sources.universe import universe_ranks
 
@@ -29,14 +31,27 @@ class StrategyRun:
     lengths: DataFrame
 
 
-def strategy_run(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT) -> StrategyRun:
+def strategy_run(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT,
+                 materialize: bool = False) -> StrategyRun:
+    """Universe bars, the gate frame and the trades of one data folder.
+
+    With ``materialize`` the gate frame and the trades are checkpointed to the
+    shared checkpoint folder, so jobs that read them many times (the full run)
+    compute them once and plan over short lineages.
+    """
     t = Tables(spark, data_dir)
     ranks = universe_ranks(t.universe)
     bars = clean_bars(spark, data_dir).join(ranks, "symbol")
     daily = daily_trend(bars, ranks.select("symbol"), params)
     frame = os_.signal_frame(bars, daily, params)
+    if materialize:
+        frame = cut_lineage(frame)
+        bars = frame.select(*bars.columns)
     trades = ot.strategy_trades(frame, params)
-    return StrategyRun(ranks, bars, frame, trades, os_.session_lengths(bars))
+    lengths = os_.session_lengths(bars)
+    if materialize:
+        trades, lengths = cut_lineage(trades), cut_lineage(lengths)
+    return StrategyRun(ranks, bars, frame, trades, lengths)
 
 
 def cash_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +124,102 @@ def equity_curve_of(run: StrategyRun, capital: float) -> DataFrame:
     curve = forward_fill_minutes(
         points.withColumn("_o", F.struct("ts", "seq")), ["portfolio_id"], order="_o")
     return curve.select("ts", "equity")
+
+
+def gated_trades(run: StrategyRun, params: StrategyParams = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """The strategy's trades after sizing, the exposure cap, cash admission and the position cap.
+
+    Returns the admitted trades, re-sized to their final share count with
+    ``pnl`` before and ``net_pnl`` after costs, and the per-order admission
+    table (one row per sized order with its ``status``) for the funnel.
+    Every step is a window over one session's orders, so the work is
+    partitioned by session and bounded by the universe size per session.
+    """
+    capital = params.capital
+    sized = op.position_sizing(run.trades, run.frame, capital, params)
+    capped = op.exposure_cap(sized, run.ranks, capital, params)
+    admission = op.cash_admission(capped, capital, params)
+    orders = (
+        sized.select("symbol", "session", "entry_idx", F.col("size_fail").alias("_sized_out"))
+        .join(capped.select("symbol", "session", "entry_idx", F.col("size_fail").alias("_capped_out")),
+              ["symbol", "session", "entry_idx"], "left")
+        .join(admission.select("symbol", "session", "entry_idx", "status", "final_shares"),
+              ["symbol", "session", "entry_idx"], "left")
+        .select(
+            "symbol", "session", "entry_idx", "final_shares",
+            F.when(F.col("_sized_out") | F.coalesce(F.col("_capped_out"), F.lit(False)), "size_fail")
+            .otherwise(F.col("status")).alias("status"),
+        )
+    )
+    admitted = (
+        run.trades.drop("shares")
+        .join(orders.where(F.col("status") == "admitted").select(
+            "symbol", "session", "entry_idx", F.col("final_shares").alias("shares")),
+            ["symbol", "session", "entry_idx"])
+    )
+    capped_n = op.max_positions(admitted, run.ranks, params.max_open_positions).select(
+        "symbol", "session", "entry_idx")
+    c = params.cost_pct
+    final = (
+        admitted.join(capped_n, ["symbol", "session", "entry_idx"], "left_semi")
+        .withColumn("pnl", (F.col("exit_price") - F.col("entry_price")) * F.col("shares"))
+        .withColumn("net_pnl", F.col("shares") * (F.col("exit_price") * dbl(1 - c)
+                                                   - F.col("entry_price") * dbl(1 + c)))
+    )
+    return final, orders
+
+
+def portfolio_backtest(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT) -> DataFrame:
+    """The full run as one summary table of (section, name, value) rows.
+
+    Signals become trades, the trades are sized on the run's capital, trimmed
+    by the gross exposure cap, admitted against cash and capped in number per
+    session; costs apply per side.  From the admitted trades come the cash
+    ledger, the minute equity curve, the headline metrics of that curve, the
+    trade statistics after costs and the funnel counters.
+    """
+    run = strategy_run(spark, data_dir, params, materialize=True)
+    final, orders = gated_trades(run, params)
+    gated = StrategyRun(run.ranks, run.bars, run.frame, final, run.lengths)
+    curve = equity_curve_of(gated, params.capital).withColumn("portfolio_id", F.lit("strategy"))
+    perf = performance_summary(curve, params.trading_days, params.minutes_per_day)
+    ledger = op.cash_ledger(final, run.ranks, params.capital, params)
+    net = F.col("net_pnl")
+    trade_rows = final.agg(
+        F.count(F.lit(1)).cast("double").alias("trades"),
+        F.avg((net > 0).cast("double")).alias("win_rate"),
+        F.avg(F.when(net > 0, net)).alias("avg_win"),
+        F.avg(F.when(net <= 0, net)).alias("avg_loss"),
+        F.sum("net_pnl").alias("net_profit"),
+        (F.sum(F.when(net > 0, net)) / -F.sum(F.when(net < 0, net))).alias("profit_factor"),
+    )
+    low_cash = ledger.agg(F.count_if("low_cash").cast("double").alias("low_cash_legs"),
+                          F.min("balance").alias("lowest_cash"))
+    signals = run.frame.where(F.col("reason").isNotNull()).select(*os_.SIGNAL_COLUMNS)
+    funnel = op.signal_funnel(signals, final, run.bars, run.lengths, params)
+    gate_outs = orders.groupBy().agg(
+        F.count_if(F.col("status") == "size_fail").alias("size_fail"),
+        F.count_if(F.col("status").isin("cash_fail", "blocked")).alias("cash_fail"),
+    )
+    funnel = (
+        funnel.crossJoin(gate_outs)
+        .select("counter", F.when(F.col("counter") == "size_fail", F.col("size_fail"))
+                .when(F.col("counter") == "cash_fail", F.col("cash_fail"))
+                .otherwise(F.col("n")).alias("n"))
+    )
+
+    def rows(df: DataFrame, section: str, names: list[str]) -> DataFrame:
+        return df.select(F.explode(F.array(*[
+            F.struct(F.lit(section).alias("section"), F.lit(n).alias("name"),
+                     F.col(n).cast("double").alias("value"))
+            for n in names
+        ])).alias("r")).select("r.*")
+
+    return (
+        rows(perf, "metric", ["total_return", "annualized_return", "max_drawdown", "sharpe"])
+        .unionByName(rows(trade_rows, "trades", ["trades", "win_rate", "avg_win", "avg_loss",
+                                                 "net_profit", "profit_factor"]))
+        .unionByName(rows(low_cash, "cash", ["low_cash_legs", "lowest_cash"]))
+        .unionByName(funnel.select(F.lit("funnel").alias("section"), F.col("counter").alias("name"),
+                                   F.col("n").cast("double").alias("value")))
+    )
