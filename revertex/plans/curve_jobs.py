@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revertex.operators import curves as oc
+from revertex.session import output_dir
+from revertex.sources.files import write_equity_curve, write_name_value
 from revertex.sources.tables import Tables
 
 
@@ -25,9 +27,23 @@ def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return oc.performance_summary(load_equity_curves(spark, data_dir))
 
 
-def equity_curve_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-line post-run summary of each curve."""
-    return oc.curve_summary(load_equity_curves(spark, data_dir))
+SUMMARY_NAMES = ["Start Date", "End Date", "Total Return (%)", "Max Drawdown (%)", "Sharpe Ratio"]
+
+
+def equity_curve_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The five-line post-run summary of each curve, also written as a Name,Value CSV per curve.
+
+    ``out_dir`` defaults to a folder under the session's shared checkpoint folder.
+    """
+    summary = oc.curve_summary(load_equity_curves(spark, data_dir))
+    out_dir = out_dir or output_dir(spark, "curve_summaries", data_dir)
+    write_name_value(oc.summary_rows(summary), out_dir, SUMMARY_NAMES)
+    return summary
+
+
+def export_equity_curves(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write every clean curve as a ``ts,equity`` CSV per portfolio."""
+    write_equity_curve(load_equity_curves(spark, data_dir), out_dir)
 
 
 def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
