@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from revertex.operators import bar_quality as q
 from revertex.sources import bar_files as bf
+from revertex.session import output_dir
 from revertex.sources import bars as sb
+from revertex.sources.bar_table import BarTable
 from revertex.sources.tables import Tables
 from revertex.sources.universe import universe_ranks
 from revertex.sources.universe import universe_reconcile as _reconcile
@@ -105,3 +107,43 @@ def trading_calendar(spark: SparkSession, data_dir: str,
                      first: str = "2024-01-01", last: str = "2024-12-31") -> DataFrame:
     return q.trading_calendar(Tables(spark, data_dir).market_calendar, first, last)
 
+
+
+def build_bars_table(spark: SparkSession, data_dir: str, root: str | None = None,
+                     sessions_per_job: int = 64) -> DataFrame:
+    """Write the bars table partitioned by session (resumable) and return it as stored.
+
+    ``root`` defaults to a folder under the session's shared checkpoint folder.
+    The chosen files that yield no rows are written beside it as ``quarantine``.
+    """
+    t = Tables(spark, data_dir)
+    table = BarTable(spark, root or output_dir(spark, "bars_table", data_dir))
+    table.build(t.minute_bars, t.bar_files, sessions_per_job)
+    table.quarantine(t.minute_bars, t.bar_files).write.mode("overwrite").parquet(f"{table.root}/quarantine")
+    return table.read()
+
+
+def bars_upsert(spark: SparkSession, data_dir: str, cutoff: str | None = None,
+                days_per_batch: int = 7, root: str | None = None) -> DataFrame:
+    """Apply the bar files delivered up to ``cutoff`` in batches of delivery days; return the table.
+
+    Files with ``modified_ts <= cutoff`` (every file when ``cutoff`` is None)
+    are grouped into batches of ``days_per_batch`` delivery days and merged in
+    delivery order.  Batches already in the table's ledger are skipped, so a
+    rerun after a stop resumes after the last committed batch.
+    """
+    t = Tables(spark, data_dir)
+    files = t.bar_files
+    if cutoff is not None:
+        files = files.where(F.col("modified_ts") <= F.lit(cutoff).cast("timestamp_ntz"))
+    day = F.to_date("modified_ts")
+    first = files.agg(F.min(day).alias("d")).first()["d"]
+    if first is None:
+        return BarTable(spark, root or output_dir(spark, "bars_upsert", data_dir, str(cutoff))).read()
+    files = files.withColumn("_batch", F.floor(F.datediff(day, F.lit(first)) / days_per_batch))
+    table = BarTable(spark, root or output_dir(spark, "bars_upsert", data_dir, str(cutoff)))
+    for (b,) in files.select("_batch").distinct().orderBy("_batch").collect():
+        batch = files.where(F.col("_batch") == b).drop("_batch")
+        rows = t.minute_bars.join(batch.select(F.col("path").alias("file_path")), "file_path", "left_semi")
+        table.upsert(batch, rows)
+    return table.read()
