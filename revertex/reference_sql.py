@@ -31,6 +31,19 @@ TABLES: dict[str, tuple[str, list[str]]] = {
     "clean_curves": ("operators/clean_curves.sql", []),
     "drawdown_series": ("operators/drawdown_series.sql", ["clean_curves"]),
     "performance_summary": ("operators/performance_summary.sql", ["clean_curves", "drawdown_series"]),
+    "equity_returns": ("operators/equity_returns.sql", ["clean_curves"]),
+    "period_returns": ("operators/period_returns.sql", ["clean_curves"]),
+    "annualized_volatility": ("operators/annualized_volatility.sql", ["period_returns"]),
+    "sortino": ("operators/sortino.sql", ["period_returns"]),
+    "pnl_histogram": ("operators/pnl_histogram.sql", ["unique_trades"]),
+    "traded_symbols": ("operators/traded_symbols.sql", ["unique_trades"]),
+    "symbol_performance": ("operators/symbol_performance.sql", ["unique_trades"]),
+    "per_share_costs": ("operators/per_share_costs.sql", ["unique_trades"]),
+    "trade_markers": ("operators/trade_markers.sql", ["unique_trades"]),
+    "session_summary": ("operators/session_summary.sql", ["clean_bars"]),
+    "liquidity_filter": ("operators/liquidity_filter.sql", ["clean_bars"]),
+    "conflicting_bars": ("operators/conflicting_bars.sql", ["clean_bars"]),
+    "late_bar_files": ("sources/late_bar_files.sql", ["chosen_bar_files"]),
 }
 
 # Registered query -> (intermediate table, output columns).
@@ -59,6 +72,23 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
     "drawdown_series": ("drawdown_series", ["portfolio_id", "ts", "equity", "peak", "drawdown"]),
     "performance_summary": ("performance_summary", ["portfolio_id", "total_return",
                                                     "annualized_return", "max_drawdown", "sharpe"]),
+    "equity_returns": ("equity_returns", ["portfolio_id", "ts", "ret"]),
+    "period_returns": ("period_returns", ["portfolio_id", "kind", "period_start", "ret", "profitable"]),
+    "annualized_volatility": ("annualized_volatility", ["portfolio_id", "n_days", "volatility"]),
+    "sortino": ("sortino", ["portfolio_id", "sortino"]),
+    "pnl_histogram": ("pnl_histogram", ["portfolio_id", "bin", "bin_lo", "bin_hi", "n"]),
+    "traded_symbols": ("traded_symbols", ["portfolio_id", "symbol", "n_trades"]),
+    "symbol_performance": ("symbol_performance", ["symbol", "n_trades", "closed", "total_pnl", "win_rate",
+                                                  "avg_pnl_pct", "n_portfolios"]),
+    "per_share_costs": ("per_share_costs", ["trade_id", "portfolio_id", "cost", "gross_pnl", "net_pnl"]),
+    "trade_markers": ("trade_markers", ["trade_id", "kind", "symbol", "ts", "price"]),
+    "session_summary": ("session_summary", ["symbol", "session", "n_bars", "first_ts", "last_ts", "day_open",
+                                            "day_high", "day_low", "day_close", "total_volume",
+                                            "median_volume", "max_len"]),
+    "liquidity_filter": ("liquidity_filter", ["symbol", "avg_session_volume", "n_sessions"]),
+    "conflicting_bars": ("conflicting_bars", ["symbol", "session", "ts", "n_rows", "n_versions"]),
+    "late_bar_files": ("late_bar_files", ["path", "symbol", "session", "modified_ts", "delay_days",
+                                          "is_chosen"]),
 }
 
 
