@@ -32,12 +32,15 @@ class StrategyRun:
 
 
 def strategy_run(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT,
-                 materialize: bool = False) -> StrategyRun:
+                 materialize: bool = True) -> StrategyRun:
     """Universe bars, the gate frame and the trades of one data folder.
 
-    With ``materialize`` the gate frame and the trades are checkpointed to the
-    shared checkpoint folder, so jobs that read them many times (the full run)
-    compute them once and plan over short lineages.
+    With ``materialize`` (the default) the gate frame, the trades and the
+    session lengths are checkpointed to the shared checkpoint folder.  The
+    portfolio jobs read the bars, the frame and the trades several times each
+    (legs, spans, marks, step times, funnel); one write of the bar-sized frame
+    replaces as many recomputations of the ingest, its shuffle and the
+    indicator windows, and the later plans start from short lineages.
     """
     t = Tables(spark, data_dir)
     ranks = universe_ranks(t.universe)
@@ -178,10 +181,12 @@ def portfolio_backtest(spark: SparkSession, data_dir: str, params: StrategyParam
     ledger, the minute equity curve, the headline metrics of that curve, the
     trade statistics after costs and the funnel counters.
     """
-    run = strategy_run(spark, data_dir, params, materialize=True)
+    run = strategy_run(spark, data_dir, params)
     final, orders = gated_trades(run, params)
+    # Both feed several aggregations below; each is computed once.
+    final, orders = cut_lineage(final), cut_lineage(orders)
     gated = StrategyRun(run.ranks, run.bars, run.frame, final, run.lengths)
-    curve = equity_curve_of(gated, params.capital).withColumn("portfolio_id", F.lit("strategy"))
+    curve = cut_lineage(equity_curve_of(gated, params.capital).withColumn("portfolio_id", F.lit("strategy")))
     perf = performance_summary(curve, params.trading_days, params.minutes_per_day)
     ledger = op.cash_ledger(final, run.ranks, params.capital, params)
     net = F.col("net_pnl")
