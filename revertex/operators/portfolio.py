@@ -275,27 +275,32 @@ def strategy_equity_points(mtm: DataFrame, legs: DataFrame, bars: DataFrame,
 
 
 def compound_equity(trades: DataFrame, capital: float = 1_000_000.0,
-                    params: StrategyParams = DEFAULT) -> DataFrame:
+                    params: StrategyParams = DEFAULT, work_dir: str | None = None) -> DataFrame:
     """Session-by-session compounding: each session sizes on the equity earlier sessions left.
 
     Shares are ``floor(fraction * E_s / price)``, so E_s enters through a floor
-    and the recurrence cannot be summed in closed form.  The per-session
-    inputs are reduced on the cluster to one row per trade with the two
-    numbers the recurrence needs, checkpointed, and then one small aggregation
-    per session runs in date order; the driver carries only the scalar E.
-    The number of steps is the number of traded sessions, which the calendar
-    bounds.
+    and the recurrence cannot be summed in closed form.  The per-trade inputs
+    (entry price and net result per share) are written once, partitioned by
+    session, under ``work_dir`` (a folder of the shared checkpoint folder by
+    default).  Then one small aggregation per session runs in date order and
+    reads only that session's partition, so the total read is the trade table
+    once; the driver carries only the scalar E and one row per session.  The
+    number of steps is the number of traded sessions, which the calendar bounds.
     """
-    from revertex.session import cut_lineage
+    import uuid
+
+    from revertex.session import checkpoint_root
 
     c = params.cost_pct
     spark = trades.sparkSession
-    per_trade = cut_lineage(
+    work_dir = work_dir or f"{checkpoint_root(spark)}/revertex/compound_equity/{uuid.uuid4().hex}"
+    (
         trades.select(
             "session", "entry_price",
             (F.col("exit_price") * dbl(1 - c) - F.col("entry_price") * dbl(1 + c)).alias("unit_net"),
-        ).repartition("session")
+        ).repartition("session").write.mode("overwrite").partitionBy("session").parquet(work_dir)
     )
+    per_trade = spark.read.schema("entry_price double, unit_net double, session date").parquet(work_dir)
     sessions = [r["session"] for r in per_trade.select("session").distinct().orderBy("session").collect()]
     rows = []
     equity = float(capital)

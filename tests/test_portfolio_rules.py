@@ -91,3 +91,16 @@ def test_max_positions_keeps_first_n_by_time_then_rank(spark):
         for slot, r in enumerate(orders[:5], start=1):
             assert got[(session, slot)] == r[0]
         assert (session, 6) not in got
+
+
+def test_compound_equity_matches_the_recurrence(spark):
+    rows = [("A", D1, 100.0, 101.0), ("B", D1, 50.0, 49.0), ("C", D2, 20.0, 21.5), ("D", D2, 7.0, 7.0)]
+    trades = spark.createDataFrame(rows, "symbol string, session date, entry_price double, exit_price double")
+    got = op.compound_equity(trades, 1_000_000.0).orderBy("session").collect()
+    equity = 1_000_000.0
+    for r, session in zip(got, (D1, D2)):
+        day = [t for t in rows if t[1] == session]
+        net = sum(math.floor(0.05 * equity / p) * (x * 0.9993 - p * 1.0007) for _, _, p, x in day)
+        assert math.isclose(r["opening_equity"], equity) and r["n_trades"] == len(day)
+        assert math.isclose(r["net_pnl"], net, rel_tol=1e-12)
+        equity += net
