@@ -90,3 +90,25 @@ def test_bar_ingest_stream_equals_batch_ingest_with_redeliveries(spark, odd):
     got = BarTable(spark, f"{root}/table").read()
     want = bar_jobs.ingest_bars(spark, odd)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_entry_alerts_equal_causal_trade_entries(spark, odd):
+    from revertex.plans import strategy_jobs
+    from revertex.sources.universe import universe_ranks
+    from revertex.streaming.entry_alerts import EntryAlerts, start_entry_alerts
+
+    root = fresh_root(spark, "alerts")
+    bars = bar_jobs.ingest_bars(spark, odd).withColumn(
+        "_chunk", F.concat(F.col("session").cast("string"),
+                           F.when(F.col("ms_of_day") < 45_900_000, "a").otherwise("b"))).cache()
+    for c in [r[0] for r in bars.select("_chunk").distinct().orderBy("_chunk").collect()]:
+        bars.where(F.col("_chunk") == c).drop("_chunk").coalesce(1).write.mode("append").parquet(f"{root}/in")
+    ranks = universe_ranks(Tables(spark, odd).universe)
+    start_entry_alerts(spark, f"{root}/in", ranks, f"{root}/state", f"{root}/ckpt",
+                       files_per_trigger=4).awaitTermination()
+    got = EntryAlerts(spark, f"{root}/state", ranks).read().select(
+        "symbol", "session", "signal_idx", "z", "entry_price", "entry_time")
+    want = strategy_jobs.causal_strategy_trades(spark, odd).select(
+        "symbol", "session", (F.col("entry_idx") - 1).alias("signal_idx"), F.col("z_score").alias("z"),
+        "entry_price", "entry_time")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
