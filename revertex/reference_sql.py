@@ -44,6 +44,12 @@ TABLES: dict[str, tuple[str, list[str]]] = {
     "liquidity_filter": ("operators/liquidity_filter.sql", ["clean_bars"]),
     "conflicting_bars": ("operators/conflicting_bars.sql", ["clean_bars"]),
     "late_bar_files": ("sources/late_bar_files.sql", ["chosen_bar_files"]),
+    "rolling_returns": ("operators/rolling_returns.sql", ["period_returns"]),
+    "drop_bad_prices": ("operators/drop_bad_prices.sql", ["clean_bars"]),
+    "resample_bars": ("operators/resample_bars.sql", ["clean_bars"]),
+    "select_period": ("operators/select_period.sql", ["clean_bars"]),
+    "empty_bar_files": ("sources/empty_bar_files.sql", ["chosen_bar_files", "raw_bar_times"]),
+    "ticker_delivery_profile": ("sources/ticker_delivery_profile.sql", ["chosen_bar_files"]),
 }
 
 # Registered query -> (intermediate table, output columns).
@@ -89,6 +95,16 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
     "conflicting_bars": ("conflicting_bars", ["symbol", "session", "ts", "n_rows", "n_versions"]),
     "late_bar_files": ("late_bar_files", ["path", "symbol", "session", "modified_ts", "delay_days",
                                           "is_chosen"]),
+    "rolling_returns": ("rolling_returns", ["portfolio_id", "period_start", "rolling_ret"]),
+    "drop_bad_prices": ("drop_bad_prices", ["symbol", "session", "bar_idx", "ts", "open", "high", "low",
+                                            "close", "volume"]),
+    "resample_bars": ("resample_bars", ["symbol", "session", "bucket_ts", "open", "high", "low", "close",
+                                        "volume", "n_bars"]),
+    "select_period": ("select_period", ["symbol", "symbol_rank", "session", "bar_idx", "ts", "open", "high",
+                                        "low", "close", "volume"]),
+    "empty_bar_files": ("empty_bar_files", ["path", "symbol", "session", "n_rows", "reason"]),
+    "ticker_delivery_profile": ("ticker_delivery_profile", ["symbol", "n_files", "n_rows", "row_share",
+                                                            "chosen_rows"]),
 }
 
 
