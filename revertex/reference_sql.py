@@ -50,6 +50,9 @@ TABLES: dict[str, tuple[str, list[str]]] = {
     "select_period": ("operators/select_period.sql", ["clean_bars"]),
     "empty_bar_files": ("sources/empty_bar_files.sql", ["chosen_bar_files", "raw_bar_times"]),
     "ticker_delivery_profile": ("sources/ticker_delivery_profile.sql", ["chosen_bar_files"]),
+    "universe_reconcile": ("sources/universe_reconcile.sql", ["chosen_bar_files"]),
+    "trading_calendar": ("operators/trading_calendar.sql", []),
+    "bar_coverage": ("operators/bar_coverage.sql", ["clean_bars"]),
 }
 
 # Registered query -> (intermediate table, output columns).
@@ -105,6 +108,10 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
     "empty_bar_files": ("empty_bar_files", ["path", "symbol", "session", "n_rows", "reason"]),
     "ticker_delivery_profile": ("ticker_delivery_profile", ["symbol", "n_files", "n_rows", "row_share",
                                                             "chosen_rows"]),
+    "universe_reconcile": ("universe_reconcile", ["symbol", "in_universe", "min_rank", "n_listed",
+                                                  "n_sessions"]),
+    "trading_calendar": ("trading_calendar", ["session", "is_open", "close_ts"]),
+    "bar_coverage": ("bar_coverage", ["symbol", "session", "expected", "present", "missing"]),
 }
 
 
