@@ -53,6 +53,7 @@ TABLES: dict[str, tuple[str, list[str]]] = {
     "universe_reconcile": ("sources/universe_reconcile.sql", ["chosen_bar_files"]),
     "trading_calendar": ("operators/trading_calendar.sql", []),
     "bar_coverage": ("operators/bar_coverage.sql", ["clean_bars"]),
+    "drawdown_episodes": ("operators/drawdown_episodes.sql", ["drawdown_series"]),
 }
 
 # Registered query -> (intermediate table, output columns).
@@ -112,6 +113,8 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
                                                   "n_sessions"]),
     "trading_calendar": ("trading_calendar", ["session", "is_open", "close_ts"]),
     "bar_coverage": ("bar_coverage", ["symbol", "session", "expected", "present", "missing"]),
+    "drawdown_episodes": ("drawdown_episodes", ["portfolio_id", "start_ts", "peak_ts", "peak", "trough_ts",
+                                                "depth", "end_ts", "days"]),
 }
 
 
