@@ -54,6 +54,7 @@ TABLES: dict[str, tuple[str, list[str]]] = {
     "trading_calendar": ("operators/trading_calendar.sql", []),
     "bar_coverage": ("operators/bar_coverage.sql", ["clean_bars"]),
     "drawdown_episodes": ("operators/drawdown_episodes.sql", ["drawdown_series"]),
+    "benchmark_comparison": ("operators/benchmark_comparison.sql", ["period_returns"]),
 }
 
 # Registered query -> (intermediate table, output columns).
@@ -115,6 +116,8 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
     "bar_coverage": ("bar_coverage", ["symbol", "session", "expected", "present", "missing"]),
     "drawdown_episodes": ("drawdown_episodes", ["portfolio_id", "start_ts", "peak_ts", "peak", "trough_ts",
                                                 "depth", "end_ts", "days"]),
+    "benchmark_comparison": ("benchmark_comparison", ["portfolio_id", "n_days", "excess_return",
+                                                      "correlation", "beta"]),
 }
 
 
