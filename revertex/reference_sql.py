@@ -55,6 +55,13 @@ TABLES: dict[str, tuple[str, list[str]]] = {
     "bar_coverage": ("operators/bar_coverage.sql", ["clean_bars"]),
     "drawdown_episodes": ("operators/drawdown_episodes.sql", ["drawdown_series"]),
     "benchmark_comparison": ("operators/benchmark_comparison.sql", ["period_returns"]),
+    "trade_report": ("operators/trade_report.sql", ["unique_trades", "daily_trend"]),
+    "traded_closes": ("operators/traded_closes.sql", ["daily_trend", "traded_symbols"]),
+    "universe_ranks": ("operators/universe_ranks.sql", []),
+    "max_positions": ("operators/max_positions.sql", ["strategy_trades", "universe_ranks"]),
+    "position_sizing": ("operators/position_sizing.sql", ["strategy_trades", "bar_indicators"]),
+    "exposure_cap": ("operators/exposure_cap.sql", ["position_sizing", "universe_ranks"]),
+    "cash_admission": ("operators/cash_admission.sql", ["exposure_cap"]),
 }
 
 # Registered query -> (intermediate table, output columns).
@@ -118,6 +125,18 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
                                                 "depth", "end_ts", "days"]),
     "benchmark_comparison": ("benchmark_comparison", ["portfolio_id", "n_days", "excess_return",
                                                       "correlation", "beta"]),
+    "trade_report_export": ("trade_report", ["portfolio_id", "trade_id", "TimeOfSignal", "Ticker",
+                                             "EntryPrice", "StopLoss", "TargetPrice", "RealizedPnL",
+                                             "DailySMAValue", "ZScore"]),
+    "traded_closes": ("traded_closes", ["symbol", "session", "daily_close"]),
+    "max_positions": ("max_positions", ["symbol", "session", "entry_idx", "symbol_rank", "slot",
+                                        "entry_price", "exit_price", "pnl"]),
+    "position_sizing": ("position_sizing", ["symbol", "session", "entry_idx", "entry_price", "risk",
+                                            "shares", "size_fail"]),
+    "exposure_cap": ("exposure_cap", ["symbol", "session", "entry_idx", "symbol_rank", "shares", "room",
+                                      "final_shares", "size_fail"]),
+    "cash_admission": ("cash_admission", ["symbol", "session", "entry_idx", "symbol_rank", "cost",
+                                          "avail", "status"]),
 }
 
 
