@@ -62,6 +62,9 @@ TABLES: dict[str, tuple[str, list[str]]] = {
     "position_sizing": ("operators/position_sizing.sql", ["strategy_trades", "bar_indicators"]),
     "exposure_cap": ("operators/exposure_cap.sql", ["position_sizing", "universe_ranks"]),
     "cash_admission": ("operators/cash_admission.sql", ["exposure_cap"]),
+    "cash_ledger": ("operators/cash_ledger.sql", ["strategy_trades", "universe_ranks"]),
+    "signal_funnel": ("operators/signal_funnel.sql", ["strategy_trades", "entry_signals", "universe_ranks"]),
+    "rank_portfolios": ("operators/rank_portfolios.sql", ["performance_summary"]),
 }
 
 # Registered query -> (intermediate table, output columns).
@@ -137,6 +140,9 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
                                       "final_shares", "size_fail"]),
     "cash_admission": ("cash_admission", ["symbol", "session", "entry_idx", "symbol_rank", "cost",
                                           "avail", "status"]),
+    "cash_ledger": ("cash_ledger", ["symbol", "session", "leg", "bar_idx", "amount", "balance", "low_cash"]),
+    "signal_funnel": ("signal_funnel", ["counter", "n"]),
+    "rank_portfolios": ("rank_portfolios", ["rank", "portfolio_id", "sharpe", "total_return", "max_drawdown"]),
 }
 
 
