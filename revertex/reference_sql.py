@@ -65,6 +65,9 @@ TABLES: dict[str, tuple[str, list[str]]] = {
     "cash_ledger": ("operators/cash_ledger.sql", ["strategy_trades", "universe_ranks"]),
     "signal_funnel": ("operators/signal_funnel.sql", ["strategy_trades", "entry_signals", "universe_ranks"]),
     "rank_portfolios": ("operators/rank_portfolios.sql", ["performance_summary"]),
+    "time_stop_exits": ("operators/time_stop_exits.sql", ["entry_signals", "clean_bars"]),
+    "mean_reversion_exits": ("operators/mean_reversion_exits.sql", ["entry_signals", "clean_bars",
+                                                                    "bar_indicators"]),
 }
 
 # Registered query -> (intermediate table, output columns).
@@ -143,6 +146,10 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
     "cash_ledger": ("cash_ledger", ["symbol", "session", "leg", "bar_idx", "amount", "balance", "low_cash"]),
     "signal_funnel": ("signal_funnel", ["counter", "n"]),
     "rank_portfolios": ("rank_portfolios", ["rank", "portfolio_id", "sharpe", "total_return", "max_drawdown"]),
+    "time_stop_exits": ("time_stop_exits", ["symbol", "session", "entry_idx", "exit_idx", "exit_time",
+                                            "exit_price", "pnl", "exit_reason"]),
+    "mean_reversion_exits": ("mean_reversion_exits", ["symbol", "session", "entry_idx", "exit_idx",
+                                                      "exit_time", "exit_price", "pnl", "exit_reason"]),
 }
 
 
