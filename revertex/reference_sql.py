@@ -68,6 +68,8 @@ TABLES: dict[str, tuple[str, list[str]]] = {
     "time_stop_exits": ("operators/time_stop_exits.sql", ["entry_signals", "clean_bars"]),
     "mean_reversion_exits": ("operators/mean_reversion_exits.sql", ["entry_signals", "clean_bars",
                                                                     "bar_indicators"]),
+    "short_entry_signals": ("operators/short_entry_signals.sql", ["bar_indicators", "daily_trend"]),
+    "short_side_trades": ("operators/short_side_trades.sql", ["short_entry_signals", "clean_bars"]),
 }
 
 # Registered query -> (intermediate table, output columns).
@@ -150,6 +152,9 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
                                             "exit_price", "pnl", "exit_reason"]),
     "mean_reversion_exits": ("mean_reversion_exits", ["symbol", "session", "entry_idx", "exit_idx",
                                                       "exit_time", "exit_price", "pnl", "exit_reason"]),
+    "short_side_trades": ("short_side_trades", ["symbol", "session", "entry_idx", "exit_idx", "entry_time",
+                                                "exit_time", "entry_price", "exit_price", "shares", "pnl",
+                                                "pnl_pct", "exit_reason"]),
 }
 
 
