@@ -70,6 +70,8 @@ TABLES: dict[str, tuple[str, list[str]]] = {
                                                                     "bar_indicators"]),
     "short_entry_signals": ("operators/short_entry_signals.sql", ["bar_indicators", "daily_trend"]),
     "short_side_trades": ("operators/short_side_trades.sql", ["short_entry_signals", "clean_bars"]),
+    "curve_summary": ("operators/curve_summary.sql", ["clean_curves"]),
+    "resample_equity": ("operators/resample_equity.sql", ["clean_curves"]),
 }
 
 # Registered query -> (intermediate table, output columns).
@@ -155,6 +157,12 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
     "short_side_trades": ("short_side_trades", ["symbol", "session", "entry_idx", "exit_idx", "entry_time",
                                                 "exit_time", "entry_price", "exit_price", "shares", "pnl",
                                                 "pnl_pct", "exit_reason"]),
+    "equity_curve_analysis": ("curve_summary", ["portfolio_id", "start_ts", "end_ts", "n_points",
+                                                "total_return_pct", "max_drawdown_pct", "sharpe"]),
+    "resample_equity": ("resample_equity", ["portfolio_id", "ts", "equity"]),
+    # With its default of no confirmation bars, the confirmed signals are the entry signals.
+    "confirm_bars": ("entry_signals", ["symbol", "session", "bar_idx", "z", "exec_price", "exec_ts",
+                                       "reason"]),
 }
 
 
