@@ -72,6 +72,9 @@ TABLES: dict[str, tuple[str, list[str]]] = {
     "short_side_trades": ("operators/short_side_trades.sql", ["short_entry_signals", "clean_bars"]),
     "curve_summary": ("operators/curve_summary.sql", ["clean_curves"]),
     "resample_equity": ("operators/resample_equity.sql", ["clean_curves"]),
+    "causal_bar_indicators": ("operators/causal_bar_indicators.sql", ["clean_bars"]),
+    "causal_entry_signals": ("operators/causal_entry_signals.sql", ["causal_bar_indicators", "daily_trend"]),
+    "causal_strategy_trades": ("operators/causal_strategy_trades.sql", ["causal_entry_signals", "clean_bars"]),
 }
 
 # Registered query -> (intermediate table, output columns).
@@ -160,6 +163,10 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
     "equity_curve_analysis": ("curve_summary", ["portfolio_id", "start_ts", "end_ts", "n_points",
                                                 "total_return_pct", "max_drawdown_pct", "sharpe"]),
     "resample_equity": ("resample_equity", ["portfolio_id", "ts", "equity"]),
+    "causal_strategy_trades": ("causal_strategy_trades", ["symbol", "session", "entry_idx", "exit_idx",
+                                                          "entry_time", "exit_time", "entry_price",
+                                                          "exit_price", "shares", "pnl", "pnl_pct",
+                                                          "z_score", "exit_reason"]),
     # With its default of no confirmation bars, the confirmed signals are the entry signals.
     "confirm_bars": ("entry_signals", ["symbol", "session", "bar_idx", "z", "exec_price", "exec_ts",
                                        "reason"]),
