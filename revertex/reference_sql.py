@@ -75,6 +75,12 @@ TABLES: dict[str, tuple[str, list[str]]] = {
     "causal_bar_indicators": ("operators/causal_bar_indicators.sql", ["clean_bars"]),
     "causal_entry_signals": ("operators/causal_entry_signals.sql", ["causal_bar_indicators", "daily_trend"]),
     "causal_strategy_trades": ("operators/causal_strategy_trades.sql", ["causal_entry_signals", "clean_bars"]),
+    "session_lengths": ("operators/session_lengths.sql", ["clean_bars", "universe_ranks"]),
+    "gross_exposure": ("operators/gross_exposure.sql", ["session_lengths", "strategy_trades"]),
+    "mark_to_market": ("operators/mark_to_market.sql", ["session_lengths", "strategy_trades", "cash_ledger"]),
+    "position_marks": ("operators/position_marks.sql", ["unique_trades", "clean_bars"]),
+    "bar_quality_report": ("sources/bar_quality_report.sql", ["chosen_bar_files", "raw_bar_times",
+                                                               "clean_bars"]),
 }
 
 # Registered query -> (intermediate table, output columns).
@@ -167,6 +173,12 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
                                                           "entry_time", "exit_time", "entry_price",
                                                           "exit_price", "shares", "pnl", "pnl_pct",
                                                           "z_score", "exit_reason"]),
+    "gross_exposure": ("gross_exposure", ["session", "step", "exposure", "n_open"]),
+    "mark_to_market": ("mark_to_market", ["session", "step", "ts", "cash", "n_open", "equity"]),
+    "position_marks": ("position_marks", ["trade_id", "bar_idx", "ts", "mark", "value"]),
+    "bar_quality_report": ("bar_quality_report", ["symbol", "session", "raw_rows", "no_time", "out_of_hours",
+                                                  "bars", "null_close", "bad_price", "high_below_low",
+                                                  "repeated_ts"]),
     # With its default of no confirmation bars, the confirmed signals are the entry signals.
     "confirm_bars": ("entry_signals", ["symbol", "session", "bar_idx", "z", "exec_price", "exec_ts",
                                        "reason"]),
