@@ -262,15 +262,21 @@ def daily_closing_cash(legs: DataFrame, first, last, capital: float) -> DataFram
 
 def strategy_equity_points(mtm: DataFrame, legs: DataFrame, bars: DataFrame,
                            capital: float = 1_000_000.0) -> DataFrame:
-    """The strategy's equity points: a seed, the step marks and each weekday's 16:00 cash."""
+    """The strategy's equity points: a seed, the step marks and each weekday's 16:00 cash.
+
+    ``seq`` and ``step`` order points that share a time: a step's time is the
+    bar time of the lowest-ranked symbol having that bar, so two steps can
+    land on the same minute; the later step is the later state of the run.
+    """
     span = bars.agg(F.min("session").alias("a"), F.max("session").alias("b"))
     first, last = span.select("a").scalar(), span.select("b").scalar()
     spark = bars.sparkSession
     seed = spark.range(1).select(first.cast("timestamp_ntz").alias("ts"), dbl(capital).alias("equity"),
-                                 F.lit(0).alias("seq"))
-    marks = mtm.where(F.col("ts").isNotNull()).select("ts", "equity", F.lit(1).alias("seq"))
+                                 F.lit(0).alias("seq"), F.lit(0).alias("step"))
+    marks = mtm.where(F.col("ts").isNotNull()).select("ts", "equity", F.lit(1).alias("seq"), "step")
     closes = daily_closing_cash(legs, first, last, capital).select(
-        at_time_of_day("session", 16).alias("ts"), F.col("balance").alias("equity"), F.lit(2).alias("seq"))
+        at_time_of_day("session", 16).alias("ts"), F.col("balance").alias("equity"), F.lit(2).alias("seq"),
+        F.lit(0).alias("step"))
     return seed.unionByName(marks).unionByName(closes)
 
 

@@ -15,7 +15,8 @@ from revertex.operators.curves import forward_fill_minutes, performance_summary
 from revertex.operators.daily import daily_trend
 from revertex.params import DEFAULT, StrategyParams
 from revertex.plans.bar_jobs import clean_bars
-from revertex.session import cut_lineage
+from revertex.session import cut_lineage, output_dir
+from revertex.sources.files import write_equity_curve
 from revertex.sources.tables import Tables
 from revertex.sources.universe import universe_ranks
 
@@ -113,10 +114,19 @@ def signal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.signal_funnel(signals, run.trades, run.bars, run.lengths)
 
 
-def strategy_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run's one-minute equity curve from the seed to the last session's 16:00."""
+def strategy_equity_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The run's one-minute equity curve from the seed to the last session's 16:00.
+
+    The curve is also written as a headed ``ts,equity`` CSV (folder
+    ``portfolio_id=strategy`` under ``out_dir``, by default a folder of the
+    shared checkpoint folder), the file the curve analysis reads back.  One
+    task writes it; its size is bounded by the minutes of the run's span.
+    """
     run = strategy_run(spark, data_dir)
-    return equity_curve_of(run, DEFAULT.capital)
+    curve = cut_lineage(equity_curve_of(run, DEFAULT.capital))
+    out_dir = out_dir or output_dir(spark, "strategy_equity_curve", data_dir)
+    write_equity_curve(curve.withColumn("portfolio_id", F.lit("strategy")), out_dir)
+    return curve
 
 
 def equity_curve_of(run: StrategyRun, capital: float) -> DataFrame:
@@ -125,7 +135,7 @@ def equity_curve_of(run: StrategyRun, capital: float) -> DataFrame:
     points = op.strategy_equity_points(mtm, legs, run.bars, capital).withColumn(
         "portfolio_id", F.lit("strategy"))
     curve = forward_fill_minutes(
-        points.withColumn("_o", F.struct("ts", "seq")), ["portfolio_id"], order="_o")
+        points.withColumn("_o", F.struct("ts", "seq", "step")), ["portfolio_id"], order="_o")
     return curve.select("ts", "equity")
 
 
