@@ -79,6 +79,7 @@ TABLES: dict[str, tuple[str, list[str]]] = {
     "gross_exposure": ("operators/gross_exposure.sql", ["session_lengths", "strategy_trades"]),
     "mark_to_market": ("operators/mark_to_market.sql", ["session_lengths", "strategy_trades", "cash_ledger"]),
     "position_marks": ("operators/position_marks.sql", ["unique_trades", "clean_bars"]),
+    "compound_equity": ("operators/compound_equity.sql", ["strategy_trades"]),
     "strategy_equity_curve": ("operators/strategy_equity_curve.sql", ["universe_ranks", "clean_bars",
                                                                       "mark_to_market", "cash_ledger"]),
     "bar_quality_report": ("sources/bar_quality_report.sql", ["chosen_bar_files", "raw_bar_times",
@@ -178,6 +179,8 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
     "gross_exposure": ("gross_exposure", ["session", "step", "exposure", "n_open"]),
     "mark_to_market": ("mark_to_market", ["session", "step", "ts", "cash", "n_open", "equity"]),
     "position_marks": ("position_marks", ["trade_id", "bar_idx", "ts", "mark", "value"]),
+    "compound_equity": ("compound_equity", ["session", "opening_equity", "n_trades", "net_pnl",
+                                            "closing_equity"]),
     "strategy_equity_curve": ("strategy_equity_curve", ["ts", "equity"]),
     "bar_quality_report": ("bar_quality_report", ["symbol", "session", "raw_rows", "no_time", "out_of_hours",
                                                   "bars", "null_close", "bad_price", "high_below_low",
