@@ -205,18 +205,46 @@ def _order(name: str, seen: list[str]) -> list[str]:
     return seen
 
 
-def table_sql(name: str, columns: list[str] | None = None) -> str:
-    """Standalone SQL of an intermediate table."""
-    ctes = ",\n".join(f"{n} AS (\n{_body(n)}\n)" for n in _order(name, []))
+# Queries that run an intermediate table's SQL on a restricted input: the named
+# table is replaced by the given file, which reads the original as ``all_<name>``.
+RESTRICTED: dict[str, tuple[str, list[str], dict[str, str]]] = {
+    "period_backtest": ("strategy_trades", ["symbol", "session", "entry_time", "exit_time", "entry_price",
+                                            "exit_price", "shares", "pnl", "exit_reason"],
+                        {"clean_bars": "operators/period_bars.sql"}),
+}
+
+
+def _file_body(rel: str) -> str:
+    lines = [ln for ln in (_ROOT / rel).read_text().splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
+
+
+def table_sql(name: str, columns: list[str] | None = None, swap: dict[str, str] | None = None) -> str:
+    """Standalone SQL of an intermediate table, with ``swap`` replacing some inputs."""
+    swap = swap or {}
+    parts = []
+    for n in _order(name, []):
+        if n in swap:
+            parts.append(f"all_{n} AS (\n{_body(n)}\n)")
+            parts.append(f"{n} AS (\n{_file_body(swap[n])}\n)")
+        else:
+            parts.append(f"{n} AS (\n{_body(n)}\n)")
     cols = ", ".join(columns) if columns else "*"
-    return f"WITH {ctes}\nSELECT {cols} FROM {name}"
+    return "WITH " + ",\n".join(parts) + f"\nSELECT {cols} FROM {name}"
 
 
 def query_sql(query: str) -> str:
     """Standalone SQL of a registered query."""
+    if query in RESTRICTED:
+        name, cols, swap = RESTRICTED[query]
+        return table_sql(name, cols, swap)
     name, cols = QUERIES[query]
     return table_sql(name, cols)
 
 
+def query_columns(query: str) -> list[str]:
+    return RESTRICTED[query][1] if query in RESTRICTED else QUERIES[query][1]
+
+
 def all_queries() -> dict[str, str]:
-    return {q: query_sql(q) for q in QUERIES}
+    return {q: query_sql(q) for q in [*QUERIES, *RESTRICTED]}
