@@ -6,14 +6,15 @@ all of its stored points whenever a micro-batch touches it.  That recompute
 uses the batch curve operators, whose running peak is split per (portfolio,
 day) with a carry-in, so no curve is ever one task's window.
 
-Each micro-batch is stored under its batch id with dynamic partition
-overwrite, so a batch replayed after a stop replaces itself instead of adding
-its points twice; the stream's checkpoint records the batches consumed.
+Each micro-batch is stored under (portfolio bucket, batch id) with dynamic
+partition overwrite, so a batch replayed after a stop replaces itself instead
+of adding its points twice; the stream's checkpoint records the batches
+consumed.  The recompute reads only the buckets of the touched portfolios.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,8 @@ from revertex.operators.curves import drawdown_series, load_equity_curves
 from revertex.sources.tables import EQUITY_CURVES
 
 P = "portfolio_id"
+# Portfolios are spread over this many storage buckets of points.
+BUCKETS = 64
 MONITOR_COLUMNS = [P, "last_ts", "last_equity", "peak", "current_drawdown", "max_drawdown", "breach"]
 
 
@@ -51,8 +54,13 @@ class EquityMonitor:
         self.monitor_dir = f"{root.rstrip('/')}/monitor"
         self.breach_drawdown = breach_drawdown
 
+    @staticmethod
+    def _bucket() -> Column:
+        return F.pmod(F.xxhash64(P), F.lit(BUCKETS)).cast("int")
+
     def _points(self) -> DataFrame:
-        schema = T.StructType(EQUITY_CURVES.fields + [T.StructField("batch_id", T.LongType())])
+        schema = T.StructType(EQUITY_CURVES.fields + [T.StructField("bucket", T.IntegerType()),
+                                                      T.StructField("batch_id", T.LongType())])
         try:
             return self.spark.read.schema(schema).parquet(self.points_dir)
         except AnalysisException:
@@ -60,12 +68,15 @@ class EquityMonitor:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         (
-            batch.select(*EQUITY_CURVES.fieldNames(), F.lit(batch_id).cast("bigint").alias("batch_id"))
+            batch.select(*EQUITY_CURVES.fieldNames(), self._bucket().alias("bucket"),
+                         F.lit(batch_id).cast("bigint").alias("batch_id"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(self.points_dir)
+            .partitionBy("bucket", "batch_id").parquet(self.points_dir)
         )
         touched = batch.select(P).distinct()
-        points = load_equity_curves(self._points().join(touched, P, "left_semi").drop("batch_id"))
+        buckets = [r[0] for r in touched.select(self._bucket()).distinct().collect()]
+        stored = self._points().where(F.col("bucket").isin(buckets))
+        points = load_equity_curves(stored.join(touched, P, "left_semi").drop("bucket", "batch_id"))
         (
             monitor_of(points, self.breach_drawdown)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
