@@ -80,6 +80,7 @@ TABLES: dict[str, tuple[str, list[str]]] = {
     "mark_to_market": ("operators/mark_to_market.sql", ["session_lengths", "strategy_trades", "cash_ledger"]),
     "position_marks": ("operators/position_marks.sql", ["unique_trades", "clean_bars"]),
     "compound_equity": ("operators/compound_equity.sql", ["strategy_trades"]),
+    "parameter_sweep": ("operators/parameter_sweep.sql", ["bar_indicators", "daily_trend", "clean_bars"]),
     "strategy_equity_curve": ("operators/strategy_equity_curve.sql", ["universe_ranks", "clean_bars",
                                                                       "mark_to_market", "cash_ledger"]),
     "bar_quality_report": ("sources/bar_quality_report.sql", ["chosen_bar_files", "raw_bar_times",
@@ -181,6 +182,8 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
     "position_marks": ("position_marks", ["trade_id", "bar_idx", "ts", "mark", "value"]),
     "compound_equity": ("compound_equity", ["session", "opening_equity", "n_trades", "net_pnl",
                                             "closing_equity"]),
+    "parameter_sweep": ("parameter_sweep", ["z_entry", "stop_pct", "target_pct", "n_trades", "n_stops",
+                                            "n_targets", "n_closes", "total_pnl", "win_rate"]),
     "strategy_equity_curve": ("strategy_equity_curve", ["ts", "equity"]),
     "bar_quality_report": ("bar_quality_report", ["symbol", "session", "raw_rows", "no_time", "out_of_hours",
                                                   "bars", "null_close", "bad_price", "high_below_low",
