@@ -46,6 +46,8 @@ def strategy_run(spark: SparkSession, data_dir: str, params: StrategyParams = DE
     t = Tables(spark, data_dir)
     ranks = universe_ranks(t.universe)
     bars = clean_bars(spark, data_dir).join(ranks, "symbol")
+    if materialize:
+        bars = cut_lineage(bars)
     daily = daily_trend(bars, ranks.select("symbol"), params)
     frame = os_.signal_frame(bars, daily, params)
     if materialize:

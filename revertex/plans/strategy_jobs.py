@@ -13,6 +13,7 @@ from revertex.operators import trades as ot
 from revertex.operators.bar_quality import select_period as _select_period
 from revertex.params import DEFAULT, StrategyParams, run_period
 from revertex.plans.bar_jobs import clean_bars
+from revertex.session import cut_lineage
 from revertex.sources.tables import Tables
 from revertex.sources.universe import universe_ranks
 
@@ -36,7 +37,9 @@ def strategy_frame(spark: SparkSession, data_dir: str, params: StrategyParams =
     ranks = universe_ranks(t.universe)
     if bars is None:
         bars = clean_bars(spark, data_dir)
-    ub = bars.join(ranks, "symbol")
+    # The universe bars feed the frame, the daily trend and the session lengths;
+    # one checkpoint lets all three read them instead of re-running the ingest.
+    ub = cut_lineage(bars.join(ranks, "symbol"))
     daily = od.daily_trend(ub, ranks.select("symbol"), params)
     return os_.signal_frame(ub, daily, params, causal=causal, side=side)
 
@@ -112,7 +115,7 @@ def parameter_sweep(spark: SparkSession, data_dir: str,
     ])
     t = Tables(spark, data_dir)
     ranks = universe_ranks(t.universe)
-    ub = clean_bars(spark, data_dir).join(ranks, "symbol")
+    ub = cut_lineage(clean_bars(spark, data_dir).join(ranks, "symbol"))
     daily = od.daily_trend(ub, ranks.select("symbol"))
     keys = ["z_entry", "stop_pct", "target_pct", "symbol", "session"]
     gates = os_.gate_frame(ub, daily, DEFAULT)
