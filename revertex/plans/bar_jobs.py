@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revertex.operators import bar_quality as q
 from revertex.sources import bar_files as bf
-from revertex.session import output_dir
+from revertex.session import cut_lineage, output_dir
 from revertex.sources import bars as sb
 from revertex.sources.bar_table import BarTable
 from revertex.sources.tables import Tables
@@ -74,13 +74,15 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     chosen = bf.select_bar_files(t.bar_files)
     rows = sb.chosen_rows(t.minute_bars, t.bar_files)
-    return q.bar_quality_report(chosen, rows, sb.ingest_bars(t.minute_bars, t.bar_files))
+    # The kept bars come from the same parsed rows, so both counts share one scan.
+    return q.bar_quality_report(chosen, rows, sb.index_bars(rows.where(sb.session_hours())))
 
 
 def bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     symbols = universe_ranks(t.universe).select("symbol")
-    return q.bar_coverage(clean_bars(spark, data_dir), symbols, t.market_calendar)
+    # The session bounds and the delivered minutes both read the bars: checkpoint them once.
+    return q.bar_coverage(cut_lineage(clean_bars(spark, data_dir)), symbols, t.market_calendar)
 
 
 def late_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily close and five-day moving average per listed symbol and weekday."""
     t = Tables(spark, data_dir)
     symbols = universe_ranks(t.universe).select("symbol")
-    return od.daily_trend(clean_bars(spark, data_dir), symbols)
+    # The calendar bounds and the closes both read the bars: checkpoint them once.
+    return od.daily_trend(cut_lineage(clean_bars(spark, data_dir)), symbols)
 
 
 def strategy_frame(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT,

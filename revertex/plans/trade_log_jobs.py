@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revertex.operators import trade_analytics as ta
 from revertex.operators.daily import daily_trend
 from revertex.plans.bar_jobs import clean_bars
-from revertex.session import output_dir
+from revertex.session import cut_lineage, output_dir
 from revertex.sources.files import write_trade_reports
 from revertex.sources.tables import Tables
 from revertex.sources.universe import universe_ranks
@@ -64,7 +64,8 @@ def approx_pnl_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return daily_trend(clean_bars(spark, data_dir), universe_ranks(t.universe).select("symbol"))
+    # The calendar bounds and the closes both read the bars: checkpoint them once.
+    return daily_trend(cut_lineage(clean_bars(spark, data_dir)), universe_ranks(t.universe).select("symbol"))
 
 
 def trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
