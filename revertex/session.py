@@ -9,7 +9,9 @@ here when it is unset on a local master (tests and laptops).
 from __future__ import annotations
 
 import hashlib
+import posixpath
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,22 +49,23 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    On a local master without one, a fresh temporary folder is created and set;
-    on a cluster an unset folder is an error, because a machine-local folder
-    would not survive the loss of the machine.
+    It is the folder named by ``spark.checkpoint.dir``, or else the one the
+    application passed to ``setCheckpointDir``.  On a local master with neither,
+    a fresh temporary folder serves the session; on a cluster that is an error,
+    because a machine-local folder would not survive the loss of the machine.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    root = tempfile.mkdtemp(prefix="revertex-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="revertex-ckpt-"))
+    # Spark keeps each session's checkpoints in a subfolder of the folder it was given.
+    return posixpath.dirname(sc.getCheckpointDir().rstrip("/"))
 
 
 def output_dir(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -72,6 +75,12 @@ def output_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` in the shared folder (never a local checkpoint)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written once as a Parquet table in the shared folder, and read back.
+
+    Later jobs read only the columns they need, and a lost executor costs no
+    recomputation.  Each call writes a folder of its own.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/revertex/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -11,13 +11,8 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    s = local_session(cores=4, shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        ckpt = tmp_path_factory.mktemp("ckpt")
-        s.conf.set("spark.checkpoint.dir", str(ckpt))
-        s.sparkContext.setCheckpointDir(str(ckpt))
-    yield s
+def spark():
+    yield local_session(cores=4, shuffle_partitions=4)
 
 
 @pytest.fixture(scope="session")
