@@ -21,17 +21,18 @@ from pyspark.sql import functions as F
 
 from revertex.llm import gru
 from revertex.llm.rows import carried, texts, words
+from revertex.session import cut_lineage
 
 WINDOW = 32
 STRIDE = 16
 #: Labelled documents that the network is trained on, at most (in expectation), half of them toxic if there are enough.
-SAMPLE_ROWS = 4_000
+SAMPLE_ROWS = 2_500
 #: UTF-8 bytes of that sample, at most (in expectation).
-SAMPLE_BYTES = 16_000_000
+SAMPLE_BYTES = 8_000_000
 #: Training documents that must hold a word before it gets a vector of its own: so many, and this share of all.
 LEAST_DOCUMENTS, LEAST_SHARE = 3, 1 / 400
 #: Steps of training at least, where documents are few.
-STEPS = 600
+STEPS = 500
 #: Distinct words whose inputs a task keeps.
 KNOWN_WORDS = 200_000
 
@@ -81,18 +82,26 @@ class Scorer:
         return best, where
 
 
-def training_sample(labelled: DataFrame, rows: int = SAMPLE_ROWS, size: int = SAMPLE_BYTES) -> list[tuple[int, str]]:
-    """``(toxic, text)`` of a bounded sample, drawn by the hash of the text, in an order that reruns repeat."""
-    counts = labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
-    rate = {r.toxic: min(1.0, rows / 2 / r.n, size / 2 / max(1, r["bytes"])) for r in counts.collect()}
+def training_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, size: int = SAMPLE_BYTES) -> list[tuple[int, str]]:
+    """``(toxic, text)`` of a bounded sample of the labelled texts, in an order that reruns repeat.
+
+    The ids are drawn from the labels and the texts' sizes, so that only the
+    texts of the sample itself leave the tasks that read them.
+    """
+    marked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sized = docs.where("text is not null").select("doc_id", F.octet_length("text").alias("bytes"))
+    known = cut_lineage(sized.join(marked, "doc_id").withColumn("draw", F.xxhash64(F.lit("sample"), "doc_id")))
+    counts = known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes")).collect()
+    rate = {r.toxic: min(1.0, rows / 2 / r.n, size / 2 / max(1, r["bytes"])) for r in counts}
     if len(rate) < 2:
         return []
-    draw = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = labelled.where(draw < F.when(F.col("toxic") == 1, rate[1]).otherwise(rate[0])).select("toxic", "text", draw.alias("draw"))
-    return [(r.toxic, r.text) for r in sorted(drawn.collect(), key=lambda r: (r.draw, r.toxic))]
+    share = F.pmod("draw", F.lit(1 << 30)) / float(1 << 30)
+    drawn = known.where(share < F.when(F.col("toxic") == 1, rate[1]).otherwise(rate[0])).select("doc_id", "toxic", "draw")
+    texts_of = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # about `rows` ids
+    return [(r.toxic, r.text) for r in sorted(texts_of.collect(), key=lambda r: (r.draw, r.toxic, r.text))]
 
 
-def fit(sample: list[tuple[int, str]], seed: int = 0, passes: int = 10, batch: int = 128) -> gru.Network:
+def fit(sample: list[tuple[int, str]], seed: int = 0, passes: int = 8, batch: int = 128) -> gru.Network:
     """Train a network on ``(toxic, text)``; about as many steps for few texts as for many.
 
     A fifth of the texts is kept out.  Training goes on while it lowers their
@@ -151,9 +160,7 @@ def calibration(logits: np.ndarray, labels: np.ndarray, penalty: float = 0.01) -
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> gru.Network | None:
     """A network from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``), or None without both classes."""
-    marked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    labelled = docs.where("text is not null").select("doc_id", "text").join(marked, "doc_id").select("toxic", "text")
-    sample = training_sample(labelled, rows)
+    sample = training_sample(docs, labels, rows)
     return fit(sample) if sample else None
 
 
