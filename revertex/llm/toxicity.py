@@ -82,9 +82,11 @@ class Scorer:
         return best, where
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, size: int = SAMPLE_BYTES) -> list[tuple[int, str]]:
+def training_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, size: int = SAMPLE_BYTES) -> tuple[list[tuple[int, str]], float]:
     """``(toxic, text)`` of a bounded sample of the labelled texts, in an order that reruns repeat.
 
+    Also how many times likelier a toxic document was to be drawn than another.
+
     The ids are drawn from the labels and the texts' sizes, so that only the
     texts of the sample itself leave the tasks that read them.
     """
@@ -94,11 +96,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
     counts = known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes")).collect()
     rate = {r.toxic: min(1.0, rows / 2 / r.n, size / 2 / max(1, r["bytes"])) for r in counts}
     if len(rate) < 2:
-        return []
+        return [], 1.0
     share = F.pmod("draw", F.lit(1 << 30)) / float(1 << 30)
     drawn = known.where(share < F.when(F.col("toxic") == 1, rate[1]).otherwise(rate[0])).select("doc_id", "toxic", "draw")
     texts_of = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # about `rows` ids
-    return [(r.toxic, r.text) for r in sorted(texts_of.collect(), key=lambda r: (r.draw, r.toxic, r.text))]
+    return [(r.toxic, r.text) for r in sorted(texts_of.collect(), key=lambda r: (r.draw, r.toxic, r.text))], rate[1] / rate[0]
 
 
 def fit(sample: list[tuple[int, str]], seed: int = 0, passes: int = 8, batch: int = 128) -> gru.Network:
@@ -160,8 +162,13 @@ def calibration(logits: np.ndarray, labels: np.ndarray, penalty: float = 0.01) -
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> gru.Network | None:
     """A network from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``), or None without both classes."""
-    sample = training_sample(docs, labels, rows)
-    return fit(sample) if sample else None
+    sample, favour = training_sample(docs, labels, rows)
+    if not sample:
+        return None
+    network = fit(sample)
+    # The sample holds more toxic documents than the corpus; probabilities are to hold for the corpus.
+    network.p["bias"] = network.p["bias"] - np.float32(np.log(favour))
+    return network
 
 
 def score(docs: DataFrame, network: gru.Network | None, keep: list[str] | None = None) -> DataFrame:
