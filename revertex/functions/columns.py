@@ -58,7 +58,8 @@ def fill_gaps(x, window: Window, whole: Window, floor: float, backward: bool = T
     """Forward fill, then backward fill, then a constant; then absolute value and a floor.
 
     ``window`` is the ordered partition up to the current row and ``whole`` the
-    ordered partition from the current row to its end.  ``backward=False`` skips
+    whole ordered partition: only leading gaps are left to fill backward, and their
+    next value is the partition's first.  ``backward=False`` skips
     the backward fill, so no value depends on a later row.
     """
     x = col_(x)

@@ -149,14 +149,14 @@ def curve_summary(curves: DataFrame, periods: int = 252) -> DataFrame:
     )
     # Drawdown of the compounded returns, whose running maximum starts at the first return.
     after_first = running(rets.select(P, "ts", "equity"), "equity", "_peak", "max")
-    dd = after_first.groupBy(P).agg(F.min(F.col("equity") / F.col("_peak") - 1).alias("_mdd"))
+    dd = after_first.groupBy(P).agg(F.min(F.try_divide(F.col("equity"), F.col("_peak")) - 1).alias("_mdd"))
     stats = rets.groupBy(P).agg(F.avg("r").alias("_mean"), F.stddev_samp("r").alias("_sd"))
     sharpe = F.when(F.col("_sd") > 0, F.col("_mean") / F.col("_sd") * dbl(math.sqrt(periods)))
     return (
         ends.join(dd, P, "left").join(stats, P, "left")
         .select(
             P, "start_ts", "end_ts", "n_points",
-            F.round(100 * (F.col("_last") / F.col("_first") - 1), 2).alias("total_return_pct"),
+            F.round(100 * (F.try_divide(F.col("_last"), F.col("_first")) - 1), 2).alias("total_return_pct"),
             F.round(100 * F.col("_mdd"), 2).alias("max_drawdown_pct"),
             F.round(sharpe, 3).alias("sharpe"),
         )
@@ -194,7 +194,7 @@ def period_returns(curves: DataFrame) -> DataFrame:
         out.append(
             ends.join(first, P).select(
                 P, F.lit(kind).alias("kind"), "period_start",
-                (F.col("_end") / base - 1).alias("ret"),
+                (F.try_divide(F.col("_end"), base) - 1).alias("ret"),
             )
         )
     res = out[0].unionByName(out[1])
@@ -232,17 +232,20 @@ def rolling_returns(days: DataFrame, n: int = 21) -> DataFrame:
 
 
 def benchmark_comparison(days: DataFrame, index_returns: DataFrame, index_code: str = "LGX") -> DataFrame:
-    """Excess return, correlation and beta of daily returns against an index."""
+    """Excess return, correlation and beta of daily returns against an index.
+
+    A portfolio without a day in common with the index has ``n_days`` 0.
+    """
     idx = (
         index_returns.where((F.col("index_code") == index_code) & F.col("ret").isNotNull())
         .dropDuplicates(["index_code", "session"])
         .select(F.col("session").alias("period_start"), F.col("ret").alias("iret"))
     )
-    paired = days.join(F.broadcast(idx), "period_start")
+    paired = days.join(F.broadcast(idx), "period_start", "left").withColumn("ret", F.when(F.col("iret").isNotNull(), F.col("ret")))
     cov = F.covar_samp("ret", "iret")
     sd_r, sd_i = F.stddev_samp("ret"), F.stddev_samp("iret")
     return paired.groupBy(P).agg(
-        F.count(F.lit(1)).alias("n_days"),
+        F.count("iret").alias("n_days"),
         F.avg(F.col("ret") - F.col("iret")).alias("excess_return"),
         F.try_divide(cov, F.nullif(sd_r * sd_i, dbl(0.0))).alias("correlation"),
         F.try_divide(cov, F.nullif(F.var_samp("iret"), dbl(0.0))).alias("beta"),

@@ -23,7 +23,7 @@ def session_windows(keys=KEYS, order="bar_idx"):
     return {
         "ordered": ordered,
         "upto": ordered.rowsBetween(Window.unboundedPreceding, 0),
-        "from": ordered.rowsBetween(0, Window.unboundedFollowing),
+        "all": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
         "whole": Window.partitionBy(*keys),
         "trailing": lambda n: ordered.rowsBetween(-(n - 1), 0),
     }
@@ -66,7 +66,7 @@ def indicator_frame(
             "ret",
             F.coalesce(F.try_divide(F.col("_fc"), F.lag("_fc").over(w["ordered"])) - 1, dbl(0.0)),
         )
-        .withColumn("roll_std", fill_gaps("_std", w["upto"], w["from"], floor, backward=not causal))
+        .withColumn("roll_std", fill_gaps("_std", w["upto"], w["all"], floor, backward=not causal))
         .withColumn(
             "atr",
             F.coalesce(F.avg("tr").over(w["trailing"](params.atr_window)), dbl(params.atr_floor)),
@@ -78,7 +78,7 @@ def indicator_frame(
         out.withColumn("_vr", finite)
         .withColumn(
             "volatility",
-            fill_gaps("_vr", w["upto"], w["from"], params.vol_floor, backward=not causal),
+            fill_gaps("_vr", w["upto"], w["all"], params.vol_floor, backward=not causal),
         )
         .withColumn("z", (close - F.col("roll_mean")) / F.col("roll_std"))
         .drop("_fc", "_prev", "_std", "_vr")

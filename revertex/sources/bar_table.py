@@ -171,7 +171,7 @@ class BarTable:
         if sessions:
             new_bars = ingest_bars(batch_rows, changed.select("path").join(seen, "path"))
             kept = (
-                self._read(self.bars_dir, _BARS).where(F.col("session").isin(sessions))
+                self.read().where(F.col("session").isin(sessions))
                 .join(changed.select("symbol", "session"), ["symbol", "session"], "left_anti")
                 .select(*BAR_COLUMNS)
             )

@@ -50,9 +50,14 @@ _ALERTS = T.StructType([
     T.StructField("entry_time", T.TimestampNTZType()), T.StructField("batch_id", T.LongType()),
 ])
 
-# Calendar days before a session whose bars the causal gates may read: the
-# previous weekday's volumes and the moving average ending on it.
-_LOOKBACK_DAYS = 14
+
+def lookback_days(params: StrategyParams) -> int:
+    """Calendar days before a session whose bars the causal gates may read.
+
+    They hold the weekdays of the moving average that ends on the previous
+    weekday, and a week more.
+    """
+    return 7 * (-(-params.trend_window // 5) + 1)
 
 
 def first_signals(bars: DataFrame, ranks: DataFrame, params: StrategyParams = DEFAULT) -> DataFrame:
@@ -96,7 +101,7 @@ class EntryAlerts:
             return
         first, last = min(sessions), max(sessions)
         stored = self._read(self.bars_dir, _BARS).where(
-            F.col("session").between(F.date_sub(F.lit(first), _LOOKBACK_DAYS), F.lit(last))
+            F.col("session").between(F.date_sub(F.lit(first), lookback_days(self.params)), F.lit(last))
         ).drop("batch_id")
         found = first_signals(stored, self.ranks, self.params).where(F.col("session").isin(sessions))
         emitted = self._read(self.alerts_dir, _ALERTS).where(F.col("session").isin(sessions))
