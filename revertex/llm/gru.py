@@ -35,6 +35,16 @@ def trigrams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashed[inside].astype(np.int64), np.cumsum(lengths) - lengths
 
 
+def sums(rows: np.ndarray, index: np.ndarray, n: int) -> np.ndarray:
+    """For each number below ``n``, the sum of the rows that have it as their index."""
+    order = np.argsort(index, kind="stable")
+    index = index[order]
+    first = np.flatnonzero(np.diff(index, prepend=-1))
+    made = np.zeros((n, rows.shape[1]), rows.dtype)
+    made[index[first]] = np.add.reduceat(rows[order], first, axis=0)
+    return made
+
+
 class Network:
     """Parameters, scoring of windows, and training by Adam."""
 
@@ -133,13 +143,11 @@ class Network:
         a0, g["u0"] = self._back(dstates[..., :HIDDEN], mask, self.p["u0"], s0)
         a1, g["u1"] = self._back(dstates[::-1, :, HIDDEN:], mask[::-1], self.p["u1"], s1)
         da = np.concatenate([a0, a1[::-1]], 2).reshape(-1, 6 * HIDDEN)
-        dwords = np.zeros((len(words), 6 * HIDDEN), np.float32)
-        np.add.at(dwords, index.ravel(), da)
+        dwords = sums(da, index.ravel(), len(words))
         g["w"], g["b"] = x.T @ dwords, dwords.sum(0)
         dx = dwords @ self.p["w"].T
-        g["word"], g["char"] = np.zeros_like(self.p["word"]), np.zeros_like(self.p["char"])
-        np.add.at(g["word"], word_ids, dx[:, :WORD])
-        np.add.at(g["char"], grams, np.repeat(dx[:, WORD:] / count, count[:, 0], axis=0))
+        g["word"] = sums(dx[:, :WORD], word_ids, len(self.p["word"]))
+        g["char"] = sums(np.repeat(dx[:, WORD:] / count, count[:, 0], axis=0), grams, TRIGRAMS)
         self._adam(g, rate)
         return float(np.mean(np.logaddexp(0, logits) - labels * logits))
 

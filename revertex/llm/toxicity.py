@@ -45,8 +45,8 @@ class Scorer:
         self.known: dict[bytes, int] = {}
         self.inputs = np.zeros((1, 6 * gru.HIDDEN), np.float32)
 
-    def _numbers(self, split: list[list[bytes]]) -> np.ndarray:
-        """The place of every word's input in ``inputs``; place 0 is no word."""
+    def numbers(self, split: list[list[bytes]]) -> list[np.ndarray]:
+        """For each text, the places of its words' inputs in ``inputs``; place 0 is no word."""
         if len(self.known) > KNOWN_WORDS:
             self.known, self.inputs = {}, self.inputs[:1]
         new = dict.fromkeys(w for ws in split for w in ws if w not in self.known)
@@ -54,12 +54,17 @@ class Scorer:
             start = len(self.inputs)
             self.known.update(zip(new, range(start, start + len(new))))
             self.inputs = np.concatenate([self.inputs, self.network.projected(list(new))])
-        return np.fromiter((self.known[w] for ws in split for w in ws), np.int64, sum(map(len, split)))
+        return [np.fromiter(map(self.known.get, ws), np.int64, len(ws)) for ws in split]
 
-    def windows(self, split: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def renew(self) -> None:
+        """Take the inputs of all known words from the network again, after it has learned."""
+        if self.known:
+            self.inputs = np.concatenate([self.inputs[:1], self.network.projected(list(self.known))])
+
+    def windows(self, texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For chunks of windows: the text of each, its first word, and its logit."""
-        n = np.array([len(ws) for ws in split])
-        ids = np.concatenate([self._numbers(split), np.zeros(WINDOW, np.int64)])
+        n = np.array([len(t) for t in texts])
+        ids = np.concatenate([*texts, np.zeros(WINDOW, np.int64)])
         count = 1 + np.maximum(0, -(-(n - WINDOW) // STRIDE))
         owner = np.repeat(np.arange(len(n)), count)
         start = STRIDE * (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count))
@@ -71,10 +76,10 @@ class Scorer:
             a = self.inputs[np.where(inside, ids[np.minimum(first[own] + step, len(ids) - 1)], 0)]
             yield own, begin, self.network.forward(a, inside[..., None].astype(np.float32))[0]
 
-    def logits(self, split: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, the logit of its most toxic window, and where that window begins."""
-        best, where = np.full(len(split), -np.inf), np.zeros(len(split), np.int64)
-        for own, begin, logit in self.windows(split):
+    def logits(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, given as ``numbers``, the logit of its most toxic window, and where that window begins."""
+        best, where = np.full(len(texts), -np.inf), np.zeros(len(texts), np.int64)
+        for own, begin, logit in self.windows(texts):
             order = np.argsort(logit)
             better = logit[order] > best[own[order]]
             own, begin, logit = own[order][better], begin[order][better], logit[order][better]
@@ -119,9 +124,10 @@ def fit(sample: list[tuple[int, str]], seed: int = 0, passes: int = 8, batch: in
     held = [k for k in range(0, len(split), 5)]
     some = [k for k, ws in enumerate(split) if ws and k % 5]
     passes = max(passes, min(30, STEPS * batch // max(1, 3 * len(some))))
-    best, kept, since = np.inf, network.p, 0
+    scorer = Scorer(network)
+    numbered = scorer.numbers(split)
+    best, kept, since, found = np.inf, network.p, 0, None
     for turn in range(passes):
-        found = Scorer(network).logits(split)[1] if turn >= passes // 3 else None
         windows = []
         for k in some:
             any_start = lambda: STRIDE * int(rng.integers(1 + max(0, -(-(len(split[k]) - WINDOW) // STRIDE))))
@@ -133,7 +139,8 @@ def fit(sample: list[tuple[int, str]], seed: int = 0, passes: int = 8, batch: in
             part = windows[at : at + batch]
             rate = 0.01 * (1 - 0.9 * turn / passes)
             network.learn([split[k][s : s + WINDOW] for k, s in part], labels[[k for k, _ in part]], rate, rng)
-        logits = Scorer(network).logits([split[k] for k in held])[0]
+        scorer.renew()
+        logits = scorer.logits([numbered[k] for k in held])[0]
         scale, shift = calibration(logits, labels[held])
         loss = float(np.mean(np.logaddexp(0, scale * logits + shift) - labels[held] * (scale * logits + shift)))
         since += 1
@@ -144,6 +151,8 @@ def fit(sample: list[tuple[int, str]], seed: int = 0, passes: int = 8, batch: in
             kept["bias"] = (kept["bias"] * scale + shift).astype(np.float32)
         if since >= 3 and turn > passes // 2:
             break
+        if turn + 1 >= passes // 3:
+            found = dict(zip(some, scorer.logits([numbered[k] for k in some])[1]))
     network.p = kept
     return network
 
@@ -188,7 +197,7 @@ def score(docs: DataFrame, network: gru.Network | None, keep: list[str] | None =
         for whole in batches:
             for k in range(0, whole.num_rows, 500):
                 b = whole.slice(k, 500)
-                logits = scorer.logits([words(t) for t in texts(b)])[0]
+                logits = scorer.logits(scorer.numbers([words(t) for t in texts(b)]))[0]
                 made = pa.array(gru.sigmoid(logits).astype(np.float64))
                 yield pa.RecordBatch.from_arrays([b.column("document"), made], names=["document", "score"])
 
