@@ -231,17 +231,22 @@ def rolling_returns(days: DataFrame, n: int = 21) -> DataFrame:
     )
 
 
-def benchmark_comparison(days: DataFrame, index_returns: DataFrame, index_code: str = "LGX") -> DataFrame:
-    """Excess return, correlation and beta of daily returns against an index.
-
-    A portfolio without a day in common with the index has ``n_days`` 0.
-    """
+def with_index(days: DataFrame, index_returns: DataFrame, index_code: str) -> DataFrame:
+    """Days with ``iret``, the index's return of the same day, or NULL."""
     idx = (
         index_returns.where((F.col("index_code") == index_code) & F.col("ret").isNotNull())
         .dropDuplicates(["index_code", "session"])
         .select(F.col("session").alias("period_start"), F.col("ret").alias("iret"))
     )
-    paired = days.join(F.broadcast(idx), "period_start", "left").withColumn("ret", F.when(F.col("iret").isNotNull(), F.col("ret")))
+    return days.join(F.broadcast(idx), "period_start", "left")  # one row per trading day
+
+
+def benchmark_comparison(days: DataFrame, index_returns: DataFrame, index_code: str = "LGX") -> DataFrame:
+    """Excess return, correlation and beta of daily returns against an index.
+
+    A portfolio without a day in common with the index has ``n_days`` 0.
+    """
+    paired = with_index(days, index_returns, index_code).withColumn("ret", F.when(F.col("iret").isNotNull(), F.col("ret")))
     cov = F.covar_samp("ret", "iret")
     sd_r, sd_i = F.stddev_samp("ret"), F.stddev_samp("iret")
     return paired.groupBy(P).agg(
@@ -304,6 +309,56 @@ def tear_sheet(curves: DataFrame, index_returns: DataFrame, index_code: str = "L
     )
 
 
+#: The standard normal quantile that 5 % of returns stay below.
+NORMAL_5_PCT = 1.6448536269514722
+
+
+def risk_profile(curves: DataFrame, index_returns: DataFrame, index_code: str = "LGX", periods: int = 252) -> DataFrame:
+    """Tail and distribution figures of each curve's daily returns, and its alpha against an index.
+
+    Skew and kurtosis are the sample (bias-corrected) ones.  A figure without
+    enough days for its formula is NULL.
+    """
+    days = daily_returns(curves)
+    n, ret = F.count("ret"), F.col("ret")
+    stats = days.groupBy(P).agg(
+        n.alias("n_days"),
+        (F.avg(ret) - dbl(NORMAL_5_PCT) * F.stddev_samp(ret)).alias("value_at_risk"),
+        F.try_divide(F.skewness(ret) * F.sqrt(n * (n - 1)), n - 2).alias("skew"),
+        F.try_divide((n - 1) * ((n + 1) * F.kurtosis(ret) + 6), (n - 2) * (n - 3)).alias("kurtosis"),
+    )
+    tail = days.join(stats.select(P, "value_at_risk"), P).where(ret < F.col("value_at_risk"))
+    shortfall = tail.groupBy(P).agg(F.avg(ret).alias("_tail"))
+    depth = drawdown_episodes(curves).groupBy(P).agg(F.avg("depth").alias("_depth"))
+    paired = with_index(days, index_returns, index_code).where("ret is not null and iret is not null")
+    beta = F.try_divide(F.covar_samp("ret", "iret"), F.nullif(F.var_samp("iret"), dbl(0.0)))
+    alpha = paired.groupBy(P).agg((dbl(periods) * (F.avg("ret") - beta * F.avg("iret"))).alias("alpha"))
+    return stats.join(shortfall, P, "left").join(depth, P, "left").join(alpha, P, "left").select(
+        P, "n_days", "value_at_risk", F.coalesce("_tail", "value_at_risk").alias("expected_shortfall"),
+        "skew", "kurtosis", F.coalesce("_depth", dbl(0.0)).alias("avg_drawdown"), "alpha",
+    )
+
+
+def calendar_returns(curves: DataFrame, index_returns: DataFrame, index_code: str = "LGX") -> DataFrame:
+    """Each curve's monthly returns by year, and the year's return beside the index's."""
+    periods = period_returns(curves)
+    month = F.month("period_start")
+    months = periods.where(F.col("kind") == "month").groupBy(P, F.year("period_start").alias("year")).agg(
+        *[F.max(F.when(month == m, F.col("ret"))).alias(f"m{m:02d}") for m in range(1, 13)],
+        F.count_if("profitable").alias("profitable_months"),
+    )
+    ends = curves.groupBy(P, F.year("ts").alias("year")).agg(
+        F.min_by("equity", "ts").alias("_first"), F.max_by("equity", "ts").alias("_last")
+    )
+    base = F.coalesce(F.lag("_last").over(Window.partitionBy(P).orderBy("year")), F.col("_first"))
+    years = ends.select(P, "year", (F.try_divide(F.col("_last"), base) - 1).alias("year_return"))
+    days = with_index(periods.where(F.col("kind") == "day"), index_returns, index_code).where("iret is not null")
+    index = days.groupBy(P, F.year("period_start").alias("year")).agg((F.product(1 + F.col("iret")) - 1).alias("index_return"))
+    return months.join(years, [P, "year"]).join(index, [P, "year"], "left").withColumn(
+        "beats_index", F.col("year_return") > F.col("index_return")
+    )
+
+
 def rank_portfolios(perf: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` curves by Sharpe ratio, ties by portfolio id; a distributed top-k."""
     top = perf.orderBy(F.col("sharpe").desc_nulls_last(), F.col(P)).limit(k)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revertex.functions.columns import dbl, is_valid_price, normalize_symbol
+from revertex.functions.columns import dbl, is_valid_price, nan_to_null, normalize_symbol
 
 
 def unique_trades(trade_log: DataFrame) -> DataFrame:
@@ -220,8 +220,8 @@ REPORT_COLUMNS = ["TimeOfSignal", "Ticker", "EntryPrice", "StopLoss", "TargetPri
                   "RealizedPnL", "DailySMAValue", "ZScore"]
 
 
-def position_marks(trades: DataFrame, bars: DataFrame, bucket_minutes: int = 30) -> DataFrame:
-    """Each closed logged trade with every clean bar it spans, valued at that bar's open.
+def spanned_bars(trades: DataFrame, bars: DataFrame, columns: list[str], bucket_minutes: int = 30) -> DataFrame:
+    """Each closed trade with ``columns`` of every bar of its entry day from its entry to before its exit.
 
     An interval join: trades and bars meet on (symbol, session, time bucket),
     each trade listing the buckets its holding interval touches, and the exact
@@ -229,26 +229,74 @@ def position_marks(trades: DataFrame, bars: DataFrame, bucket_minutes: int = 30)
     is paired with bars outside the buckets it spans.
     """
     width = bucket_minutes * 60_000
-    closed = trades.where(F.col("exit_time").isNotNull()).select(
+    held = trades.where(F.col("exit_time") > F.col("entry_time")).select(
         "trade_id", "symbol", "entry_time", "exit_time", "entry_price", "shares",
         F.to_date("entry_time").alias("session"),
     )
-    start = F.timestamp_diff("MILLISECOND", F.col("session").cast("timestamp_ntz"), F.col("entry_time"))
-    day_end = F.lit(24 * 3_600_000 - 1)
-    end = F.least(
-        F.timestamp_diff("MILLISECOND", F.col("session").cast("timestamp_ntz"), F.col("exit_time")),
-        day_end,
+    midnight = F.col("session").cast("timestamp_ntz")
+    start = F.timestamp_diff("MILLISECOND", midnight, F.col("entry_time"))
+    end = F.least(F.timestamp_diff("MILLISECOND", midnight, F.col("exit_time")), F.lit(24 * 3_600_000 - 1))
+    spans = held.select("*", F.explode(F.sequence(F.floor(start / width), F.floor(end / width))).alias("bucket"))
+    keyed_bars = bars.select("symbol", "session", "ts", *columns, F.floor(F.col("ms_of_day") / width).alias("bucket"))
+    return spans.join(keyed_bars, ["symbol", "session", "bucket"]).where(
+        (F.col("ts") >= F.col("entry_time")) & (F.col("ts") < F.col("exit_time"))
+    )
+
+
+def position_marks(trades: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each closed logged trade with every clean bar it spans, valued at that bar's open."""
+    mark = F.when(is_valid_price("open"), F.col("open")).otherwise(F.col("entry_price"))
+    return spanned_bars(trades, bars, ["bar_idx", "open"]).select(
+        "trade_id", "bar_idx", "ts", mark.alias("mark"), (F.col("shares") * mark).alias("value")
     )
-    spans = closed.where(F.col("exit_time") > F.col("entry_time")).select(
-        "*", F.explode(F.sequence(F.floor(start / width), F.floor(end / width))).alias("bucket")
+
+
+def trade_excursions(trades: DataFrame, bars: DataFrame) -> DataFrame:
+    """How far each closed trade's price ran above and below its entry while it was held, and when."""
+    high, low = (F.when(is_valid_price(c), F.col(c)) for c in ("high", "low"))
+    top, bottom = F.greatest(high, low), F.least(high, low)
+    # The least (price, ts) pair is the earliest time of the extreme price; the top is negated for that.
+    reached = spanned_bars(trades, bars, ["high", "low"]).groupBy("trade_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.when(top.isNotNull(), F.struct((-top).alias("price"), "ts"))).alias("best"),
+        F.min(F.when(bottom.isNotNull(), F.struct(bottom.alias("price"), "ts"))).alias("worst"),
     )
-    keyed_bars = bars.select(
-        "symbol", "session", "bar_idx", "ts", "open", F.floor(F.col("ms_of_day") / width).alias("bucket")
+    return trades.where(F.col("exit_time").isNotNull()).join(reached, "trade_id", "left").select(
+        "trade_id", "portfolio_id", "symbol", F.coalesce("n", F.lit(0)).alias("n_bars"),
+        (F.try_divide(-F.col("best.price"), F.col("entry_price")) - 1).alias("best_pct"), F.col("best.ts").alias("best_ts"),
+        (F.try_divide(F.col("worst.price"), F.col("entry_price")) - 1).alias("worst_pct"), F.col("worst.ts").alias("worst_ts"),
     )
-    mark = F.when(is_valid_price("open"), F.col("open")).otherwise(F.col("entry_price"))
+
+
+def audit_trade_log(trades: DataFrame, bars: DataFrame, curves: DataFrame) -> DataFrame:
+    """One row per logged trade and check that it fails; sound trades give none.
+
+    * ``no_bar``: its symbol has no bar at the entry time
+    * ``entry_price``: no such bar opens within half a cent of the entry price
+    * ``exit_time``: it closes before its entry, or on another date
+    * ``pnl``: the profit is more than a cent off what prices and shares give
+    * ``repeated``: the portfolio entered the symbol more than once that date
+    * ``no_curve``: its portfolio has no equity curve
+    """
+    day = F.to_date("entry_time")
+    entries = bars.select("symbol", F.col("ts").alias("entry_time"), F.col("open").alias("_open"), F.lit(1).alias("_bar"))
+    near = F.abs(F.col("_open") - F.col("entry_price")) <= 0.005
+    matched = trades.select("trade_id", "symbol", "entry_time", "entry_price").join(entries, ["symbol", "entry_time"], "left")
+    found = matched.groupBy("trade_id").agg(F.count("_bar").alias("_bars"), F.coalesce(F.max(near), F.lit(False)).alias("_near"))
+    same_day = trades.groupBy("portfolio_id", "symbol", day.alias("_day")).agg(F.count(F.lit(1)).alias("_entries"))
+    known = curves.select("portfolio_id").distinct().withColumn("_curve", F.lit(True))
+    off = nan_to_null(F.abs(F.col("pnl") - (F.col("exit_price") - F.col("entry_price")) * F.col("shares")))
+    checks = {
+        "no_bar": F.col("_bars") == 0,
+        "entry_price": (F.col("_bars") > 0) & ~F.col("_near"),
+        "exit_time": (F.col("exit_time") < F.col("entry_time")) | (F.to_date("exit_time") != day),
+        "pnl": off > 0.01,
+        "repeated": F.col("_entries") > 1,
+        "no_curve": F.col("_curve").isNull(),
+    }
+    failed = F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in checks.items()]))
     return (
-        spans.join(keyed_bars, ["symbol", "session", "bucket"])
-        .where((F.col("ts") >= F.col("entry_time")) & (F.col("ts") < F.col("exit_time")))
-        .select("trade_id", "bar_idx", "ts", mark.alias("mark"),
-                (F.col("shares") * mark).alias("value"))
+        trades.withColumn("_day", day).join(found, "trade_id")
+        .join(same_day, ["portfolio_id", "symbol", "_day"], "left").join(known, "portfolio_id", "left")
+        .select("trade_id", F.explode(failed).alias("failed_check"), "portfolio_id", "symbol")
     )

@@ -77,6 +77,16 @@ def tear_sheet(spark: SparkSession, data_dir: str, index_code: str = "LGX") -> D
     return oc.tear_sheet(oc.load_equity_curves(t.equity_curves), t.index_returns, index_code)
 
 
+def risk_profile(spark: SparkSession, data_dir: str, index_code: str = "LGX") -> DataFrame:
+    """Value at risk, expected shortfall, skew, kurtosis, mean drawdown and alpha of each curve."""
+    return oc.risk_profile(load_equity_curves(spark, data_dir), Tables(spark, data_dir).index_returns, index_code)
+
+
+def calendar_returns(spark: SparkSession, data_dir: str, index_code: str = "LGX") -> DataFrame:
+    """Monthly returns of each curve by year, with the year's return against an index."""
+    return oc.calendar_returns(load_equity_curves(spark, data_dir), Tables(spark, data_dir).index_returns, index_code)
+
+
 def resample_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     return oc.resample_equity(load_equity_curves(spark, data_dir))
 

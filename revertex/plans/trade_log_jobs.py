@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revertex.operators import trade_analytics as ta
+from revertex.operators.curves import load_equity_curves
 from revertex.operators.daily import daily_trend
 from revertex.plans.bar_jobs import clean_bars
 from revertex.session import cut_lineage, output_dir
@@ -99,3 +100,14 @@ def traded_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged trades paired with each clean bar they span."""
     return ta.position_marks(logged_trades(spark, data_dir), clean_bars(spark, data_dir))
+
+
+def trade_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best and worst price of each logged trade while it was held."""
+    return ta.trade_excursions(logged_trades(spark, data_dir), clean_bars(spark, data_dir))
+
+
+def audit_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks that logged trades fail against the bars, the curves and the strategy's rules."""
+    curves = load_equity_curves(Tables(spark, data_dir).equity_curves)
+    return ta.audit_trade_log(logged_trades(spark, data_dir), clean_bars(spark, data_dir), curves)
