@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from revertex.operators import bar_quality as q
 from revertex.sources import bar_files as bf
-from revertex.session import cut_lineage, output_dir
+from revertex.session import cut_lineage, new_dir, output_dir, stored
 from revertex.sources import bars as sb
+from revertex.sources.bar_folder import list_bar_files, read_bar_rows
 from revertex.sources.bar_table import BarTable
 from revertex.sources.tables import Tables
 from revertex.sources.universe import universe_ranks
@@ -41,9 +42,29 @@ def parse_bar_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return sb.parse_bar_times(Tables(spark, data_dir).minute_bars)
 
 
-def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean, indexed minute-bar table."""
-    return clean_bars(spark, data_dir)
+def ingest_bars(spark: SparkSession, data_dir: str, root: str | None = None, sessions_per_job: int = 250) -> DataFrame:
+    """The clean, indexed minute-bar table, stored partitioned by session.
+
+    The table is new unless ``root`` names one that an earlier run began: then
+    the sessions that it lacks are written.  The chosen files that yield no rows
+    are listed beside the bars in ``quarantine``.
+    """
+    t = Tables(spark, data_dir)
+    table = BarTable(spark, root or new_dir(spark, "bars_table"))
+    table.build(t.minute_bars, t.bar_files, sessions_per_job)
+    return table.read()
+
+
+def load_bar_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The clean bars of a vendor's folder of Parquet and CSV files, of mixed layouts and some corrupt.
+
+    The chosen files that yield no bars are listed in ``empty_files`` of
+    ``out_dir``, a new folder of the shared folder by default.
+    """
+    listing = cut_lineage(list_bar_files(spark, folder))
+    rows = cut_lineage(read_bar_rows(spark, folder))  # parsed once for the bars and the list
+    stored(sb.empty_bar_files(rows, listing), f"{out_dir or new_dir(spark, 'bar_folder')}/empty_files")
+    return sb.ingest_bars(rows, listing)
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,21 +131,6 @@ def trading_calendar(spark: SparkSession, data_dir: str,
     return q.trading_calendar(Tables(spark, data_dir).market_calendar, first, last)
 
 
-
-def build_bars_table(spark: SparkSession, data_dir: str, root: str | None = None,
-                     sessions_per_job: int = 64) -> DataFrame:
-    """Write the bars table partitioned by session (resumable) and return it as stored.
-
-    ``root`` defaults to a folder under the session's shared checkpoint folder.
-    The chosen files that yield no rows are written beside it as ``quarantine``.
-    """
-    t = Tables(spark, data_dir)
-    table = BarTable(spark, root or output_dir(spark, "bars_table", data_dir))
-    table.build(t.minute_bars, t.bar_files, sessions_per_job)
-    table.quarantine(t.minute_bars, t.bar_files).write.mode("overwrite").parquet(f"{table.root}/quarantine")
-    return table.read()
-
-
 def bars_upsert(spark: SparkSession, data_dir: str, cutoff: str | None = None,
                 days_per_batch: int = 7, root: str | None = None) -> DataFrame:
     """Apply the bar files delivered up to ``cutoff`` in batches of delivery days; return the table.

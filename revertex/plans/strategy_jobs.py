@@ -13,22 +13,27 @@ from revertex.operators import trades as ot
 from revertex.operators.bar_quality import select_period as _select_period
 from revertex.params import DEFAULT, StrategyParams, run_period
 from revertex.plans.bar_jobs import clean_bars
-from revertex.session import cut_lineage
+from revertex.session import cut_lineage, new_dir, stored
 from revertex.sources.tables import Tables
 from revertex.sources.universe import universe_ranks
 
 
-def intraday_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-session rolling indicators of every clean bar."""
-    return oi.intraday_indicators(clean_bars(spark, data_dir))
+def intraday_indicators(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Per-session rolling indicators of every clean bar, stored as a table partitioned by session.
+
+    ``path`` is where the new table goes; by default a folder of its own under the shared folder.
+    """
+    made = oi.intraday_indicators(clean_bars(spark, data_dir))
+    return stored(made, path or new_dir(spark, "intraday_indicators"), "session")
 
 
-def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily close and five-day moving average per listed symbol and weekday."""
+def daily_trend(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Daily close and five-day moving average per listed symbol and weekday, stored as a table."""
     t = Tables(spark, data_dir)
     symbols = universe_ranks(t.universe).select("symbol")
     # The calendar bounds and the closes both read the bars: checkpoint them once.
-    return od.daily_trend(cut_lineage(clean_bars(spark, data_dir)), symbols)
+    made = od.daily_trend(cut_lineage(clean_bars(spark, data_dir)), symbols)
+    return stored(made, path or new_dir(spark, "daily_trend"))
 
 
 def strategy_frame(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT,
@@ -59,9 +64,10 @@ def confirm_bars(spark: SparkSession, data_dir: str, k: int = 0) -> DataFrame:
     return _signals(strategy_frame(spark, data_dir, DEFAULT.with_(confirm_bars=k)))
 
 
-def strategy_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strategy's trades with fixed-notional sizing and no costs."""
-    return ot.strategy_trades(strategy_frame(spark, data_dir), DEFAULT)
+def strategy_trades(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The strategy's trades with fixed-notional sizing and no costs, stored as a table."""
+    made = ot.strategy_trades(strategy_frame(spark, data_dir), DEFAULT)
+    return stored(made, path or new_dir(spark, "strategy_trades"))
 
 
 def causal_strategy_trades(spark: SparkSession, data_dir: str) -> DataFrame:

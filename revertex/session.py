@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -74,6 +75,22 @@ def output_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/revertex/{job}/{tag}"
 
 
+def new_dir(spark: SparkSession, job: str) -> str:
+    """A folder of the shared folder that no earlier run has used."""
+    return f"{checkpoint_root(spark)}/revertex/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, path: str, *by: str) -> DataFrame:
+    """``df`` written as a new Parquet table at ``path``, partitioned by the columns ``by``, and read back.
+
+    Each value of ``by`` gets few files: adaptive execution splits large ones and
+    joins small ones.  An existing table is never overwritten.
+    """
+    dealt = df.hint("rebalance", *[F.col(c) for c in by]) if by else df
+    dealt.write.partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` written once as a Parquet table in the shared folder, and read back.
 
@@ -81,6 +98,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recomputation.  Each call writes a folder of its own.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/revertex/tables/{uuid.uuid4().hex}"
+    path = new_dir(spark, "tables")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -5,6 +5,7 @@ Layout under ``root``::
     bars/session=<yyyy-MM-dd>/   the clean bars, partitioned by session
     files/                       ledger: every bar file applied, with its commit id
     commits/                     per commit and session: rows written, files covered
+    quarantine/                  chosen files that gave a build no usable row
 
 ``build`` writes the whole table in session batches and resumes after a stop:
 sessions already recorded in ``commits/`` are not written again, and a batch
@@ -52,6 +53,8 @@ _BARS = T.StructType([
     T.StructField("ms_of_day", T.LongType()), T.StructField("session", T.DateType()),
 ])
 
+_QUARANTINE = "path string, symbol string, session date, n_rows bigint, reason string"
+
 
 class BarTable:
     """A bars table under ``root`` (shared storage)."""
@@ -62,10 +65,11 @@ class BarTable:
         self.bars_dir = f"{self.root}/bars"
         self.files_dir = f"{self.root}/files"
         self.commits_dir = f"{self.root}/commits"
+        self.quarantine_dir = f"{self.root}/quarantine"
 
     # ------------------------------------------------------------ reading
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+    def _read(self, path: str, schema: T.StructType | str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
@@ -96,7 +100,7 @@ class BarTable:
     def _write_sessions(self, bars: DataFrame) -> None:
         (
             bars.select(*[c for c in BAR_COLUMNS if c != "session"], "session")
-            .repartition("session", "symbol")
+            .hint("rebalance", F.col("session"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("session").parquet(self.bars_dir)
         )
@@ -119,15 +123,17 @@ class BarTable:
         done = self.commits().select("session").distinct()
         todo = sorted(r["session"] for r in chosen.select("session").distinct()
                       .join(done, "session", "left_anti").collect())
+        if todo:  # first, so that a stopped build has its list too
+            empty_bar_files(minute_bars, bar_files).write.mode("append").parquet(self.quarantine_dir)
         for i in range(0, len(todo), sessions_per_job):
             batch = todo[i:i + sessions_per_job]
             in_batch = F.col("session").isin(batch)
             files = bar_files.join(chosen.where(in_batch).select("path"), "path", "left_semi")
-            bars = ingest_bars(minute_bars, files)
-            self._write_sessions(bars)
+            self._write_sessions(ingest_bars(minute_bars, files))
+            written = self._read(self.bars_dir, _BARS).where(in_batch)
             counts = (
                 chosen.where(in_batch).groupBy("session").agg(F.count(F.lit(1)).alias("n_files"))
-                .join(bars.groupBy("session").agg(F.count(F.lit(1)).alias("n_rows")), "session", "left")
+                .join(written.groupBy("session").agg(F.count(F.lit(1)).alias("n_rows")), "session", "left")
                 .select("session", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
                         F.col("n_files").cast("bigint"))
             )
@@ -140,9 +146,9 @@ class BarTable:
         new.select(*BAR_FILES.fieldNames(), F.lit("build").alias("commit_id")) \
             .write.mode("append").parquet(self.files_dir)
 
-    def quarantine(self, minute_bars: DataFrame, bar_files: DataFrame) -> DataFrame:
-        """Chosen files that yield no usable row: their ticker-days count as missing."""
-        return empty_bar_files(minute_bars, bar_files)
+    def quarantine(self) -> DataFrame:
+        """Chosen files that gave a build no usable row: their ticker-days count as missing."""
+        return self._read(self.quarantine_dir, _QUARANTINE).distinct()  # a build that resumed has listed them twice
 
     def upsert(self, batch_files: DataFrame, batch_rows: DataFrame) -> bool:
         """Apply a batch of delivered files; ``batch_rows`` holds their bar rows.

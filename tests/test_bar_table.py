@@ -59,3 +59,16 @@ def test_build_resumes_and_matches_ingest(spark, odd):
     table.build(t.minute_bars, t.bar_files, sessions_per_job=4)
     assert table.commits().count() == written
     assert same_rows(table.read(), bar_jobs.ingest_bars(spark, odd))
+
+
+def test_stopped_build_resumes(spark, odd):
+    """Two sessions are taken out of the record, as if the build had stopped before them."""
+    root = f"{checkpoint_root(spark)}/tests/{uuid.uuid4().hex}"
+    want = bar_jobs.ingest_bars(spark, odd, f"{root}/whole")
+    table, half = BarTable(spark, f"{root}/whole"), BarTable(spark, f"{root}/half")
+    some = sorted(r.session for r in table.commits().select("session").distinct().collect())[2:]
+    kept = F.col("session").isin(some)
+    table.commits().where(kept).write.parquet(half.commits_dir)
+    want.where(kept).write.partitionBy("session").parquet(half.bars_dir)
+    assert same_rows(bar_jobs.ingest_bars(spark, odd, f"{root}/half"), want)
+    assert same_rows(half.quarantine(), bar_jobs.empty_bar_files(spark, odd))
