@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revertex.operators import curves as oc
-from revertex.session import output_dir
+from revertex.session import cut_lineage, new_dir
 from revertex.sources.files import write_equity_curve, write_name_value
 from revertex.sources.tables import Tables
 
@@ -33,10 +33,10 @@ SUMMARY_NAMES = ["Start Date", "End Date", "Total Return (%)", "Max Drawdown (%)
 def equity_curve_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The five-line post-run summary of each curve, also written as a Name,Value CSV per curve.
 
-    ``out_dir`` defaults to a folder under the session's shared checkpoint folder.
+    ``out_dir`` defaults to a new folder under the session's shared checkpoint folder.
     """
     summary = oc.curve_summary(load_equity_curves(spark, data_dir))
-    out_dir = out_dir or output_dir(spark, "curve_summaries", data_dir)
+    out_dir = out_dir or new_dir(spark, "curve_summaries")
     write_name_value(oc.summary_rows(summary), out_dir, SUMMARY_NAMES)
     return summary
 
@@ -87,8 +87,11 @@ def calendar_returns(spark: SparkSession, data_dir: str, index_code: str = "LGX"
     return oc.calendar_returns(load_equity_curves(spark, data_dir), Tables(spark, data_dir).index_returns, index_code)
 
 
-def resample_equity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return oc.resample_equity(load_equity_curves(spark, data_dir))
+def resample_equity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every curve by the minute, also written as a headed CSV of time and equity per curve."""
+    made = cut_lineage(oc.resample_equity(load_equity_curves(spark, data_dir)))
+    write_equity_curve(made, out_dir or new_dir(spark, "minute_curves"))
+    return made
 
 
 def rank_portfolios(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -9,7 +9,7 @@ from revertex.operators import trade_analytics as ta
 from revertex.operators.curves import load_equity_curves
 from revertex.operators.daily import daily_trend
 from revertex.plans.bar_jobs import clean_bars
-from revertex.session import cut_lineage, output_dir
+from revertex.session import cut_lineage, new_dir
 from revertex.sources.files import write_trade_reports
 from revertex.sources.tables import Tables
 from revertex.sources.universe import universe_ranks
@@ -77,12 +77,12 @@ def trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the trade report as one headed CSV per portfolio and return the report.
 
-    ``out_dir`` defaults to a folder under the session's shared checkpoint
+    ``out_dir`` defaults to a new folder under the session's shared checkpoint
     folder.  Every portfolio of the log gets a file, header-only when it has
     no closed trades.
     """
     report = trade_report(spark, data_dir)
-    out_dir = out_dir or output_dir(spark, "trade_reports", data_dir)
+    out_dir = out_dir or new_dir(spark, "trade_reports")
     write_trade_reports(report, logged_trades(spark, data_dir), ta.REPORT_COLUMNS, out_dir)
     return report
 

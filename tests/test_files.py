@@ -59,3 +59,10 @@ def test_curve_summary_file_rows_in_order(spark, odd):
     for f in glob.glob(f"{out}/portfolio_id=*/*.csv"):
         names = [ln.split(",")[0] for ln in open(f).read().splitlines()]
         assert names == ["Name", *curve_jobs.SUMMARY_NAMES]
+
+
+def test_minute_curves_are_written(spark, odd):
+    out = fresh(spark, "minutes")
+    made = curve_jobs.resample_equity(spark, odd, out)
+    back = read_equity_curve(spark, out).select(made.columns)
+    assert back.count() == made.count() > 0 and back.exceptAll(made).isEmpty()
