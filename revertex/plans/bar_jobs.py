@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revertex.operators import bar_quality as q
 from revertex.sources import bar_files as bf
-from revertex.session import cut_lineage, new_dir, output_dir, stored
+from revertex.session import cut_lineage, new_dir, stored
 from revertex.sources import bars as sb
 from revertex.sources.bar_folder import list_bar_files, read_bar_rows
 from revertex.sources.bar_table import BarTable
@@ -137,8 +137,8 @@ def bars_upsert(spark: SparkSession, data_dir: str, cutoff: str | None = None,
 
     Files with ``modified_ts <= cutoff`` (every file when ``cutoff`` is None)
     are grouped into batches of ``days_per_batch`` delivery days and merged in
-    delivery order.  Batches already in the table's ledger are skipped, so a
-    rerun after a stop resumes after the last committed batch.
+    delivery order.  The table is new unless ``root`` names an earlier one: batches
+    in its ledger are skipped, so a rerun resumes after the last committed batch.
     """
     t = Tables(spark, data_dir)
     files = t.bar_files
@@ -147,9 +147,9 @@ def bars_upsert(spark: SparkSession, data_dir: str, cutoff: str | None = None,
     day = F.to_date("modified_ts")
     first = files.agg(F.min(day).alias("d")).first()["d"]
     if first is None:
-        return BarTable(spark, root or output_dir(spark, "bars_upsert", data_dir, str(cutoff))).read()
+        return BarTable(spark, root or new_dir(spark, "bars_upsert")).read()
     files = files.withColumn("_batch", F.floor(F.datediff(day, F.lit(first)) / days_per_batch))
-    table = BarTable(spark, root or output_dir(spark, "bars_upsert", data_dir, str(cutoff)))
+    table = BarTable(spark, root or new_dir(spark, "bars_upsert"))
     for (b,) in files.select("_batch").distinct().orderBy("_batch").collect():
         batch = files.where(F.col("_batch") == b).drop("_batch")
         rows = t.minute_bars.join(batch.select(F.col("path").alias("file_path")), "file_path", "left_semi")

@@ -15,7 +15,7 @@ from revertex.operators.curves import forward_fill_minutes, performance_summary
 from revertex.operators.daily import daily_trend
 from revertex.params import DEFAULT, StrategyParams
 from revertex.plans.bar_jobs import clean_bars
-from revertex.session import cut_lineage, output_dir
+from revertex.session import cut_lineage, new_dir
 from revertex.sources.files import write_equity_curve
 from revertex.sources.tables import Tables
 from revertex.sources.universe import universe_ranks
@@ -126,7 +126,7 @@ def strategy_equity_curve(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     run = strategy_run(spark, data_dir)
     curve = cut_lineage(equity_curve_of(run, DEFAULT.capital))
-    out_dir = out_dir or output_dir(spark, "strategy_equity_curve", data_dir)
+    out_dir = out_dir or new_dir(spark, "strategy_equity_curve")
     write_equity_curve(curve.withColumn("portfolio_id", F.lit("strategy")), out_dir)
     return curve
 
