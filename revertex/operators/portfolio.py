@@ -14,11 +14,14 @@ every symbol (the fill bar of a decision taken on bar ``b``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revertex.functions.columns import at_time_of_day, day_sequence, dbl, is_valid_price, is_weekday
 from revertex.params import DEFAULT, StrategyParams
+from revertex.session import cut_lineage, new_dir
 
 ORDER = ["entry_idx", "symbol_rank"]
 
@@ -31,70 +34,93 @@ def _earlier(w: Window) -> Window:
     return w.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def position_sizing(trades: DataFrame, indicators: DataFrame, equity: float = 1_000_000.0,
-                    params: StrategyParams = DEFAULT) -> DataFrame:
-    """Volatility-based shares: risk budget over per-share risk, capped at a fraction of equity.
+def signal_bar_inputs(trades: DataFrame, indicators: DataFrame, columns: list[str]) -> DataFrame:
+    """Each trade with ``columns`` of its signal bar (``entry_idx - 1``).
 
-    ``indicators`` supplies ``atr`` and ``volatility`` of the signal bar
-    (``entry_idx - 1``); the join is on the trade key, so it is co-partitioned
-    with the bars by (symbol, session).
+    The join is on the trade key, so it is co-partitioned with the bars by
+    (symbol, session).
     """
-    signal_bar = indicators.select(
-        "symbol", "session", (F.col("bar_idx") + 1).alias("entry_idx"), "atr", "volatility"
-    )
+    signal_bar = indicators.select("symbol", "session", (F.col("bar_idx") + 1).alias("entry_idx"), *columns)
+    return trades.join(signal_bar, ["symbol", "session", "entry_idx"], "left")
+
+
+def _share_of(fraction: float, equity: Column | float) -> Column:
+    return dbl(fraction) * equity if isinstance(equity, Column) else dbl(fraction * equity)
+
+
+# The three order rules add their columns and keep all others.  ``equity`` and ``cash``
+# are numbers, or columns that hold one value per session.
+
+def size_orders(orders: DataFrame, equity: Column | float, params: StrategyParams = DEFAULT) -> DataFrame:
+    """Add ``risk``, ``shares`` and ``size_fail`` to orders that carry ``atr`` and ``volatility``."""
     risk = F.greatest(F.col("atr"), F.col("entry_price") * F.col("volatility"), dbl(params.std_floor))
-    by_risk = F.floor(dbl(params.risk_per_trade * equity) / F.col("risk"))
-    by_cap = F.floor(dbl(params.max_position_fraction * equity) / F.col("entry_price"))
+    by_risk = F.floor(_share_of(params.risk_per_trade, equity) / F.col("risk"))
+    by_cap = F.floor(_share_of(params.max_position_fraction, equity) / F.col("entry_price"))
     return (
-        trades.select("symbol", "session", "entry_idx", "entry_price")
-        .join(signal_bar, ["symbol", "session", "entry_idx"], "left")
-        .withColumn("risk", risk)
+        orders.withColumn("risk", risk)
         .withColumn("shares", F.least(by_risk, by_cap).cast("bigint"))
-        .select("symbol", "session", "entry_idx", "entry_price", "risk", "shares",
-                (F.col("shares") == 0).alias("size_fail"))
+        .withColumn("size_fail", F.col("shares") == 0)
     )
 
 
-def exposure_cap(sized: DataFrame, ranks: DataFrame, equity: float = 1_000_000.0,
-                 params: StrategyParams = DEFAULT) -> DataFrame:
-    """Trim orders so requested gross notional stays within ``max_gross_exposure`` times equity."""
-    w = _session_order()
+def cap_orders(orders: DataFrame, equity: Column | float, params: StrategyParams = DEFAULT) -> DataFrame:
+    """Trim ranked, sized orders to the ``room`` the session's earlier requests leave."""
     requested = F.col("shares") * F.col("entry_price")
-    used = F.coalesce(F.sum(requested).over(_earlier(w)), dbl(0.0))
-    room = F.greatest(dbl(0.0), dbl(params.max_gross_exposure * equity) - used)
+    used = F.coalesce(F.sum(requested).over(_earlier(_session_order())), dbl(0.0))
     final = F.least(F.col("shares"), F.floor(F.col("room") / F.col("entry_price"))).cast("bigint")
     return (
-        sized.where(~F.col("size_fail")).join(ranks, "symbol")
-        .withColumn("room", room)
+        orders.where(~F.col("size_fail"))
+        .withColumn("room", F.greatest(dbl(0.0), _share_of(params.max_gross_exposure, equity) - used))
         .withColumn("final_shares", final)
-        .select("symbol", "session", "entry_idx", "symbol_rank", "shares", "room", "final_shares",
-                (F.col("final_shares") == 0).alias("size_fail"), "entry_price")
+        .withColumn("size_fail", F.col("final_shares") == 0)
     )
 
 
-def cash_admission(capped: DataFrame, cash: float = 1_000_000.0,
-                   params: StrategyParams = DEFAULT) -> DataFrame:
-    """Admit orders against cash in priority order; the first rejection blocks the rest."""
-    w = _session_order()
+def admit_orders(orders: DataFrame, cash: Column | float, params: StrategyParams = DEFAULT) -> DataFrame:
+    """Give each trimmed order its ``cost``, the cash ``avail`` to it and its ``status``."""
+    earlier = _earlier(_session_order())
     cost = F.col("final_shares") * F.col("entry_price") * dbl(1 + params.cost_pct)
-    spent = F.coalesce(F.sum("cost").over(_earlier(w)), dbl(0.0))
+    spent = F.coalesce(F.sum("cost").over(earlier), dbl(0.0))
     status = (
         F.when(F.col("cost") > F.col("avail"), "cash_fail")
         .when(F.col("cost") > dbl(params.max_cash_fraction) * F.col("avail"), "size_fail")
         .otherwise("admitted")
     )
-    blocked = F.coalesce(F.max((F.col("_status") != "admitted").cast("int")).over(_earlier(w)), F.lit(0)) == 1
+    blocked = F.coalesce(F.max((F.col("_status") != "admitted").cast("int")).over(earlier), F.lit(0)) == 1
     return (
-        capped.where(~F.col("size_fail"))
+        orders.where(~F.col("size_fail"))
         .withColumn("cost", cost)
-        .withColumn("avail", dbl(cash) - spent)
+        .withColumn("avail", _share_of(1.0, cash) - spent)
         .withColumn("_status", status)
         .withColumn("status", F.when(blocked, "blocked").otherwise(F.col("_status")))
-        .select("symbol", "session", "entry_idx", "symbol_rank", "cost", "avail", "status",
-                "final_shares", "entry_price")
+        .drop("_status")
     )
 
 
+def position_sizing(trades: DataFrame, indicators: DataFrame, equity: float = 1_000_000.0,
+                    params: StrategyParams = DEFAULT) -> DataFrame:
+    """Volatility-based shares: risk budget over per-share risk, capped at a fraction of equity."""
+    entries = trades.select("symbol", "session", "entry_idx", "entry_price")
+    return size_orders(signal_bar_inputs(entries, indicators, ["atr", "volatility"]), equity, params).select(
+        "symbol", "session", "entry_idx", "entry_price", "risk", "shares", "size_fail")
+
+
+def exposure_cap(sized: DataFrame, ranks: DataFrame, equity: float = 1_000_000.0,
+                 params: StrategyParams = DEFAULT) -> DataFrame:
+    """Trim orders so requested gross notional stays within ``max_gross_exposure`` times equity."""
+    return cap_orders(sized.join(ranks, "symbol"), equity, params).select(
+        "symbol", "session", "entry_idx", "symbol_rank", "shares", "room", "final_shares",
+        "size_fail", "entry_price")
+
+
+def cash_admission(capped: DataFrame, cash: float = 1_000_000.0,
+                   params: StrategyParams = DEFAULT) -> DataFrame:
+    """Admit orders against cash in priority order; the first rejection blocks the rest."""
+    return admit_orders(capped, cash, params).select(
+        "symbol", "session", "entry_idx", "symbol_rank", "cost", "avail", "status",
+        "final_shares", "entry_price")
+
+
 def max_positions(trades: DataFrame, ranks: DataFrame, n: int = 14) -> DataFrame:
     """The first ``n`` entries of each session in time, then universe order, with their slot."""
     w = _session_order()
@@ -280,48 +306,78 @@ def strategy_equity_points(mtm: DataFrame, legs: DataFrame, bars: DataFrame,
     return seed.unionByName(marks).unionByName(closes)
 
 
-def compound_equity(trades: DataFrame, capital: float = 1_000_000.0,
-                    params: StrategyParams = DEFAULT, work_dir: str | None = None) -> DataFrame:
-    """Session-by-session compounding: each session sizes on the equity earlier sessions left.
-
-    Shares are ``floor(fraction * E_s / price)``, so E_s enters through a floor
-    and the recurrence cannot be summed in closed form.  The per-trade inputs
-    (entry price and net result per share) are written once, partitioned by
-    session, under ``work_dir`` (a folder of the shared checkpoint folder by
-    default).  Then one small aggregation per session runs in date order and
-    reads only that session's partition, so the total read is the trade table
-    once; the driver carries only the scalar E and one row per session.  The
-    number of steps is the number of traded sessions, which the calendar bounds.
-    """
-    import uuid
+def carry_equity(trades: DataFrame, capital: float,
+                 settle: Callable[[DataFrame, Column | float], DataFrame]) -> DataFrame:
+    """Each session's opening and closing equity when it sizes on what earlier sessions left.
 
-    from revertex.session import checkpoint_root
-
-    c = params.cost_pct
+    ``settle(trades, equity)`` returns the trades made on that opening equity, with
+    their ``net_pnl``.  Equity enters share counts through a floor, so the recurrence
+    has no closed form.  The trades are written once, partitioned by session; then one
+    small aggregation per session runs in date order and reads only that session's
+    partition.  The driver carries the equity and one row per session, and the calendar
+    bounds the number of steps.
+    """
     spark = trades.sparkSession
-    work_dir = work_dir or f"{checkpoint_root(spark)}/revertex/compound_equity/{uuid.uuid4().hex}"
-    (
-        trades.select(
-            "session", "entry_price",
-            (F.col("exit_price") * dbl(1 - c) - F.col("entry_price") * dbl(1 + c)).alias("unit_net"),
-        ).repartition("session").write.mode("overwrite").partitionBy("session").parquet(work_dir)
-    )
-    per_trade = spark.read.schema("entry_price double, unit_net double, session date").parquet(work_dir)
-    sessions = [r["session"] for r in per_trade.select("session").distinct().orderBy("session").collect()]
+    path = new_dir(spark, "carry_equity")
+    trades.repartition("session").write.partitionBy("session").parquet(path)
+    by_session = spark.read.schema(trades.schema).parquet(path)
+    sessions = [r["session"] for r in by_session.select("session").distinct().orderBy("session").collect()]
     rows = []
     equity = float(capital)
-    frac = params.max_position_fraction
     for s in sessions:
-        day = per_trade.where(F.col("session") == F.lit(s))
-        shares = F.floor(dbl(frac) * dbl(equity) / F.col("entry_price"))
-        agg = day.agg(F.count(F.lit(1)).alias("n"), F.sum(shares * F.col("unit_net")).alias("net")).first()
-        net = float(agg["net"] or 0.0)
-        rows.append((s, equity, int(agg["n"]), net, equity + net))
+        made = settle(by_session.where(F.col("session") == F.lit(s)), equity)
+        total = made.agg(F.count(F.lit(1)).alias("n"), F.sum("net_pnl").alias("net")).first()
+        net = float(total["net"] or 0.0)
+        rows.append((s, equity, int(total["n"]), net, equity + net))
         equity += net
     return spark.createDataFrame(
         rows, "session date, opening_equity double, n_trades bigint, net_pnl double, closing_equity double")
 
 
+def compound_equity(trades: DataFrame, capital: float = 1_000_000.0,
+                    params: StrategyParams = DEFAULT) -> DataFrame:
+    """Session-by-session compounding: each trade takes a fixed fraction of its session's opening equity."""
+    c = params.cost_pct
+    unit_net = F.col("exit_price") * dbl(1 - c) - F.col("entry_price") * dbl(1 + c)
+
+    def settle(day: DataFrame, equity: Column | float) -> DataFrame:
+        shares = F.floor(_share_of(params.max_position_fraction, equity) / F.col("entry_price"))
+        return day.withColumn("net_pnl", shares * F.col("unit_net"))
+
+    return carry_equity(trades.select("session", "entry_price", unit_net.alias("unit_net")), capital, settle)
+
+
+def compounded_trades(trades: DataFrame, indicators: DataFrame, ranks: DataFrame,
+                      capital: float = 1_000_000.0, params: StrategyParams = DEFAULT) -> DataFrame:
+    """The trades that pass sizing, exposure cap and cash admission on each session's opening balance.
+
+    A session's balance is ``capital`` plus the net result of all earlier sessions.
+    Returns the admitted trades with their final ``shares``, ``pnl`` before costs,
+    ``net_pnl`` after costs and the signal day's ``daily_sma``.  ``indicators`` is the
+    gate frame the trades come from.
+    """
+    c = params.cost_pct
+    inputs = signal_bar_inputs(
+        trades.drop("shares", "pnl", "pnl_pct"),
+        indicators.withColumnRenamed("trend_sma", "daily_sma"), ["atr", "volatility", "daily_sma"],
+    ).join(ranks, "symbol")
+
+    def settle(orders: DataFrame, equity: Column | float) -> DataFrame:
+        capped = cap_orders(size_orders(orders, equity, params), equity, params)
+        return (
+            admit_orders(capped, equity, params).where(F.col("status") == "admitted")
+            .withColumn("shares", F.col("final_shares"))
+            .withColumn("pnl", (F.col("exit_price") - F.col("entry_price")) * F.col("shares"))
+            .withColumn("net_pnl", F.col("shares") * (F.col("exit_price") * dbl(1 - c)
+                                                       - F.col("entry_price") * dbl(1 + c)))
+        )
+
+    inputs = cut_lineage(inputs)
+    balances = carry_equity(inputs, capital, settle).select("session", "opening_equity")
+    # One row per session, so the calendar bounds what is broadcast.
+    return settle(inputs.join(F.broadcast(balances), "session"), F.col("opening_equity"))
+
+
 def signal_funnel(signals: DataFrame, trades: DataFrame, bars: DataFrame, lengths: DataFrame,
                   params: StrategyParams = DEFAULT) -> DataFrame:
     """Diagnostic counters of the run, one row per counter.

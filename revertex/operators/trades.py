@@ -133,3 +133,49 @@ def strategy_trades(frame: DataFrame, params, **exits) -> DataFrame:
         frame, params.stop_pct, params.target_pct,
         skip_last=params.skip_last, fixed_notional=params.fixed_notional, **exits,
     ).select(*TRADE_COLUMNS)
+
+
+def grid_trades(frame: DataFrame, grid: list[tuple[float, float, float]], skip_last: int = 5,
+                fixed_notional: float = 50_000.0) -> DataFrame:
+    """Trades of every (z_entry, stop_pct, target_pct) of ``grid``, one row per grid row and trade.
+
+    ``frame`` is a ``signal_frame`` whose entry threshold is the smallest of the grid;
+    the other thresholds narrow its signals.  Bars are not copied per grid row: one
+    window finds the entry of each distinct threshold, and one aggregation per
+    (symbol, session) finds the first exit of each grid row.
+    """
+    whole = Window.partitionBy("symbol", "session")
+    o, idx = F.col("open"), F.col("bar_idx")
+    entry = {z: f"_entry_{i}" for i, z in enumerate(sorted({z for z, _, _ in grid}))}
+    entered = frame.select("*", *[
+        F.min(F.when((F.col("reason") == "signal") & (F.col("z") <= dbl(-z)),
+                     F.struct((idx + 1).alias("idx"), F.col("exec_price").alias("price")))).over(whole).alias(name)
+        for z, name in entry.items()
+    ]).where(F.col(next(iter(entry.values()))).isNotNull())
+
+    def first_exit(z: float, stop_pct: float, target_pct: float) -> Column:
+        e = F.col(entry[z])
+        move = o / e["price"] - 1
+        stopped, reached = move <= dbl(-stop_pct), move >= dbl(target_pct)
+        in_search = (idx > e["idx"]) & (idx <= F.col("max_len") - (skip_last + 1)) & is_valid_price(o)
+        return F.min(F.when(in_search & (stopped | reached), F.struct(
+            idx.alias("idx"), o.alias("price"), F.when(stopped, "stop").otherwise("target").alias("kind"))))
+
+    per_session = entered.groupBy("symbol", "session").agg(
+        F.max_by("close", F.when(F.col("close").isNotNull(), idx)).alias("_last_close"),
+        *[F.first(name).alias(name) for name in entry.values()],
+        *[first_exit(*row).alias(f"_exit_{i}") for i, row in enumerate(grid)],
+    )
+    rows = F.array(*[
+        F.struct(dbl(z).alias("z_entry"), dbl(stop).alias("stop_pct"), dbl(target).alias("target_pct"),
+                 F.col(entry[z])["price"].alias("entry_price"),
+                 F.coalesce(F.col(f"_exit_{i}")["price"], F.col("_last_close")).alias("exit_price"),
+                 F.coalesce(F.col(f"_exit_{i}")["kind"], F.lit("close")).alias("exit_reason"))
+        for i, (z, stop, target) in enumerate(grid)
+    ])
+    shares = F.floor(dbl(fixed_notional) / F.col("entry_price")).cast("bigint")
+    return (
+        per_session.select("symbol", "session", F.explode(rows).alias("_t")).select("symbol", "session", "_t.*")
+        .where(F.col("entry_price").isNotNull())
+        .withColumn("pnl", (F.col("exit_price") - F.col("entry_price")) * shares)
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revertex.operators import curves as oc
 from revertex.session import cut_lineage, new_dir
-from revertex.sources.files import write_equity_curve, write_name_value
+from revertex.sources.files import read_equity_curve, write_equity_curve, write_name_value
 from revertex.sources.tables import Tables
 
 
@@ -41,9 +41,14 @@ def equity_curve_analysis(spark: SparkSession, data_dir: str, out_dir: str | Non
     return summary
 
 
-def export_equity_curves(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write every clean curve as a ``ts,equity`` CSV per portfolio."""
+def export_equity_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every clean curve as a ``ts,equity`` CSV per portfolio, and return the rows read back.
+
+    ``out_dir`` must not exist; by default it is a new folder under the shared checkpoint folder.
+    """
+    out_dir = out_dir or new_dir(spark, "equity_curves")
     write_equity_curve(load_equity_curves(spark, data_dir), out_dir)
+    return read_equity_curve(spark, out_dir)
 
 
 def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,11 @@ from revertex.operators import trades as ot
 from revertex.functions.columns import dbl
 from revertex.operators.curves import forward_fill_minutes, performance_summary
 from revertex.operators.daily import daily_trend
+from revertex.operators.trade_analytics import REPORT_COLUMNS
 from revertex.params import DEFAULT, StrategyParams
 from revertex.plans.bar_jobs import clean_bars
 from revertex.session import cut_lineage, new_dir
-from revertex.sources.files import write_equity_curve
+from revertex.sources.files import write_equity_curve, write_trade_reports
 from revertex.sources.tables import Tables
 from revertex.sources.universe import universe_ranks
 
@@ -119,9 +120,9 @@ def signal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def strategy_equity_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The run's one-minute equity curve from the seed to the last session's 16:00.
 
-    The curve is also written as a headed ``ts,equity`` CSV (folder
-    ``portfolio_id=strategy`` under ``out_dir``, by default a folder of the
-    shared checkpoint folder), the file the curve analysis reads back.  One
+    The curve is also written as a headed ``ts,equity`` CSV under ``out_dir``,
+    which must not exist (by default a new folder of the shared checkpoint
+    folder); ``read_equity_curve`` reads it back.  One
     task writes it; its size is bounded by the minutes of the run's span.
     """
     run = strategy_run(spark, data_dir)
@@ -173,7 +174,10 @@ def gated_trades(run: StrategyRun, params: StrategyParams = DEFAULT) -> tuple[Da
             ["symbol", "session", "entry_idx"])
     )
     capped_n = op.max_positions(admitted, run.ranks, params.max_open_positions).select(
-        "symbol", "session", "entry_idx")
+        "symbol", "session", "entry_idx", F.lit(True).alias("_slot"))
+    orders = orders.join(capped_n, ["symbol", "session", "entry_idx"], "left").withColumn(
+        "status", F.when((F.col("status") == "admitted") & F.col("_slot").isNull(), "position_cap")
+        .otherwise(F.col("status"))).drop("_slot")
     c = params.cost_pct
     final = (
         admitted.join(capped_n, ["symbol", "session", "entry_idx"], "left_semi")
@@ -184,8 +188,42 @@ def gated_trades(run: StrategyRun, params: StrategyParams = DEFAULT) -> tuple[Da
     return final, orders
 
 
-def portfolio_backtest(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT) -> DataFrame:
-    """The full run as one summary table of (section, name, value) rows.
+def _write_run_report(trades: DataFrame, out_dir: str) -> DataFrame:
+    """Write the eight report columns of ``trades`` as a headed CSV, and return the trades under those names."""
+    named = trades.select(
+        "session",
+        F.col("entry_time").alias("TimeOfSignal"),
+        F.col("symbol").alias("Ticker"),
+        F.col("entry_price").alias("EntryPrice"),
+        (F.col("entry_price") * dbl(1 - DEFAULT.stop_pct)).alias("StopLoss"),
+        (F.col("entry_price") * dbl(1 + DEFAULT.target_pct)).alias("TargetPrice"),
+        F.col("pnl").alias("RealizedPnL"),
+        F.col("daily_sma").alias("DailySMAValue"),
+        F.col("z_score").alias("ZScore"),
+        "shares", "exit_time", "exit_price", "exit_reason", "net_pnl",
+    )
+    spark = trades.sparkSession
+    run = F.lit("strategy").alias("portfolio_id")
+    write_trade_reports(named.select(run, *REPORT_COLUMNS), spark.range(1).select(run), REPORT_COLUMNS, out_dir)
+    return named
+
+
+def backtest_trade_report(spark: SparkSession, data_dir: str, capital: float = DEFAULT.capital,
+                          out_dir: str | None = None) -> DataFrame:
+    """The trades a run makes when each session trades on the balance earlier sessions left.
+
+    Entries pass sizing, the exposure cap and cash admission on that balance.  The trade
+    report is also written as a headed CSV under ``out_dir``, which must not exist; by
+    default it is a new folder under the shared checkpoint folder.
+    """
+    run = strategy_run(spark, data_dir)
+    made = cut_lineage(op.compounded_trades(run.trades, run.frame, run.ranks, capital))
+    return _write_run_report(made, out_dir or new_dir(spark, "backtest_trade_report"))
+
+
+def portfolio_backtest(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT,
+                       out_dir: str | None = None) -> DataFrame:
+    """The full run as one summary table of (section, name, value) rows; its trade report is written as CSV.
 
     Signals become trades, the trades are sized on the run's capital, trimmed
     by the gross exposure cap, admitted against cash and capped in number per
@@ -197,6 +235,8 @@ def portfolio_backtest(spark: SparkSession, data_dir: str, params: StrategyParam
     final, orders = gated_trades(run, params)
     # Both feed several aggregations below; each is computed once.
     final, orders = cut_lineage(final), cut_lineage(orders)
+    sma = run.frame.withColumnRenamed("trend_sma", "daily_sma")
+    _write_run_report(op.signal_bar_inputs(final, sma, ["daily_sma"]), out_dir or new_dir(spark, "portfolio_backtest"))
     gated = StrategyRun(run.ranks, run.bars, run.frame, final, run.lengths)
     curve = cut_lineage(equity_curve_of(gated, params.capital).withColumn("portfolio_id", F.lit("strategy")))
     perf = performance_summary(curve, params.trading_days, params.minutes_per_day)
@@ -237,6 +277,8 @@ def portfolio_backtest(spark: SparkSession, data_dir: str, params: StrategyParam
         .unionByName(rows(trade_rows, "trades", ["trades", "win_rate", "avg_win", "avg_loss",
                                                  "net_profit", "profit_factor"]))
         .unionByName(rows(low_cash, "cash", ["low_cash_legs", "lowest_cash"]))
+        .unionByName(rows(orders.agg(F.count_if(F.col("status") == "position_cap").alias("position_cap")),
+                          "funnel", ["position_cap"]))
         .unionByName(funnel.select(F.lit("funnel").alias("section"), F.col("counter").alias("name"),
                                    F.col("n").cast("double").alias("value")))
     )

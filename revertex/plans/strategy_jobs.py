@@ -11,6 +11,7 @@ from revertex.operators import indicators as oi
 from revertex.operators import signals as os_
 from revertex.operators import trades as ot
 from revertex.operators.bar_quality import select_period as _select_period
+from revertex.operators.walk_forward import walk_forward as _walk_forward
 from revertex.params import DEFAULT, StrategyParams, run_period
 from revertex.plans.bar_jobs import clean_bars
 from revertex.session import cut_lineage, new_dir, stored
@@ -107,28 +108,25 @@ DEFAULT_GRID = [
 ]
 
 
+def _grid_trades(bars: DataFrame, ranks: DataFrame, grid: list[tuple[float, float, float]],
+                 causal: bool = False) -> DataFrame:
+    """Trades of every grid row from one indicator frame."""
+    ub = cut_lineage(bars.join(ranks, "symbol"))
+    daily = od.daily_trend(ub, ranks.select("symbol"))
+    loosest = DEFAULT.with_(z_entry=min(z for z, _, _ in grid))
+    frame = os_.signal_frame(ub, daily, loosest, causal=causal)
+    return ot.grid_trades(frame, grid, DEFAULT.skip_last, DEFAULT.fixed_notional)
+
+
 def parameter_sweep(spark: SparkSession, data_dir: str,
                     grid: list[tuple[float, float, float]] | None = None) -> DataFrame:
     """Trade outcomes for every (z_entry, stop_pct, target_pct) of ``grid`` in one plan.
 
-    The indicator frame is computed once; the grid (a short literal list) is
-    exploded onto it, so every parameter row shares one scan, one shuffle and
-    one set of windows, and the trade search runs per (grid row, symbol, session).
+    All grid rows, a short literal list, share one scan, one shuffle and one set of windows.
     """
     grid = sorted(set(grid or DEFAULT_GRID))
-    params = F.array(*[
-        F.struct(dbl(z).alias("z_entry"), dbl(s).alias("stop_pct"), dbl(t).alias("target_pct"))
-        for z, s, t in grid
-    ])
-    t = Tables(spark, data_dir)
-    ranks = universe_ranks(t.universe)
-    ub = cut_lineage(clean_bars(spark, data_dir).join(ranks, "symbol"))
-    daily = od.daily_trend(ub, ranks.select("symbol"))
-    keys = ["z_entry", "stop_pct", "target_pct", "symbol", "session"]
-    gates = os_.gate_frame(ub, daily, DEFAULT)
-    base = gates.select("*", F.explode(params).alias("_p")).select("*", "_p.*").drop("_p")
-    frame = os_.classify(base, DEFAULT, z_entry=F.col("z_entry"), keys=keys)
-    trades = ot.trades_from_frame(frame, F.col("stop_pct"), F.col("target_pct"), keys=keys)
+    ranks = universe_ranks(Tables(spark, data_dir).universe)
+    trades = _grid_trades(clean_bars(spark, data_dir), ranks, grid)
     per = trades.groupBy("z_entry", "stop_pct", "target_pct").agg(
         F.count(F.lit(1)).alias("n_trades"),
         F.count_if(F.col("exit_reason") == "stop").alias("n_stops"),
@@ -147,6 +145,21 @@ def parameter_sweep(spark: SparkSession, data_dir: str,
     )
 
 
+WALK_GRID = [(z, stop, target) for z in (0.65, 1.5) for stop in (0.02, 0.022) for target in (0.02, 0.10)]
+
+
+def walk_forward(spark: SparkSession, data_dir: str, n: int = 4,
+                 grid: list[tuple[float, float, float]] | None = None) -> DataFrame:
+    """Each week's result with the parameters that earned most in the ``n`` weeks before it.
+
+    Trades come from the causal gates, so neither the choice nor the trades look ahead.
+    """
+    grid = sorted(set(grid or WALK_GRID))
+    bars = cut_lineage(clean_bars(spark, data_dir))
+    trades = _grid_trades(bars, universe_ranks(Tables(spark, data_dir).universe), grid, causal=True)
+    return _walk_forward(trades, bars.select("session"), grid, n)
+
+
 def period_backtest(spark: SparkSession, data_dir: str, period: str = "JAN",
                     first: str | None = None, last: str | None = None) -> DataFrame:
     """Trades of a named run period; indicators and trend see only the period's bars."""

@@ -1,5 +1,6 @@
 """Per-portfolio CSV outputs: one headed file each, header-only without trades, exact round trip."""
 
+import datetime as dt
 import glob
 import uuid
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revertex.plans import curve_jobs, trade_log_jobs
 from revertex.session import checkpoint_root
-from revertex.sources.files import read_equity_curve
+from revertex.sources.files import read_equity_curve, write_equity_curve
 from revertex.sources.tables import Tables
 
 
@@ -16,11 +17,24 @@ def fresh(spark, name):
 
 
 def test_equity_curve_csv_round_trip(spark, odd):
-    out = fresh(spark, "curves")
-    curve_jobs.export_equity_curves(spark, odd, out)
-    back = read_equity_curve(spark, out).select("portfolio_id", "ts", "equity")
+    back = curve_jobs.export_equity_curves(spark, odd, fresh(spark, "curves"))
     want = curve_jobs.load_equity_curves(spark, odd)
-    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    assert back.exceptAll(want).isEmpty() and want.exceptAll(back).isEmpty()
+
+
+def test_equity_curve_files_keep_names_times_and_values(spark):
+    # Made-up portfolio names that folders or type inference could change.
+    names = ["a/b", "A/B", " 007 ", "007", "", "é=%2F*", "null"]
+    t = dt.datetime(2024, 1, 2, 9, 30, 0, 123456)
+    values = [0.1 + 0.2, float("inf"), float("-inf"), -1e-300, 0.0, 1e22, 5.0]
+    rows = [(n, t + dt.timedelta(microseconds=i), v) for n in names for i, v in enumerate(values)]
+    curves = spark.createDataFrame(rows, "portfolio_id string, ts timestamp_ntz, equity double")
+    out = fresh(spark, "names")
+    write_equity_curve(curves, out)
+    assert sorted(map(tuple, read_equity_curve(spark, out).collect())) == sorted(rows)
+    files = glob.glob(f"{out}/*/*.csv")
+    assert len(files) == len(names)
+    assert {open(f).readline().strip() for f in files} == {"ts,equity"}
 
 
 def test_trade_reports_one_headed_file_per_portfolio(spark, odd):

@@ -104,3 +104,41 @@ def test_compound_equity_matches_the_recurrence(spark):
         assert math.isclose(r["opening_equity"], equity) and r["n_trades"] == len(day)
         assert math.isclose(r["net_pnl"], net, rel_tol=1e-12)
         equity += net
+
+
+def test_compounded_trades_size_each_session_on_the_balance_left_before(spark):
+    orders = [(s, D1 if i % 2 else D2, e, p) for i, (s, _, e, p, *_) in enumerate(make_orders(seed=5))]
+    rows = [(s, d, e, p, p * (1.3 if i % 3 else 0.8)) for i, (s, d, e, p) in enumerate(orders)]
+    trades = spark.createDataFrame(
+        [(*r, 1, 0.0, 0.0) for r in rows],
+        "symbol string, session date, entry_idx int, entry_price double, exit_price double, "
+        "shares bigint, pnl double, pnl_pct double")
+    frame = spark.createDataFrame(
+        [(s, d, e - 1, 0.02 * p, 0.01, 42.0) for s, d, e, p, _ in rows],
+        "symbol string, session date, bar_idx int, atr double, volatility double, trend_sma double")
+    ranks = spark.createDataFrame([(r[0], i) for i, r in enumerate(rows)], "symbol string, symbol_rank int")
+    got = {r["symbol"]: (r["shares"], r["net_pnl"], r["daily_sma"])
+           for r in op.compounded_trades(trades, frame, ranks, 30_000.0).collect()}
+
+    rank = {r[0]: i for i, r in enumerate(rows)}
+    equity, want = 30_000.0, {}
+    for session in (D1, D2):
+        requested = spent = net = 0.0
+        for s, _, _, p, x in sorted((r for r in rows if r[1] == session), key=lambda r: (r[2], rank[r[0]])):
+            shares = min(math.floor(0.035 * equity / (0.02 * p)), math.floor(0.05 * equity / p))
+            if shares == 0:
+                continue
+            final = min(shares, math.floor(max(0.0, 2.2 * equity - requested) / p))
+            requested += shares * p
+            if final == 0:
+                continue
+            cost = final * p * 1.0007
+            if cost > 0.75 * (equity - spent):
+                break
+            spent += cost
+            want[s] = final, final * (x * 0.9993 - p * 1.0007), 42.0
+            net += want[s][1]
+        equity += net
+    assert got.keys() == want.keys() and 0 < len(want) < len(rows)
+    for s, (shares, net_pnl, sma) in want.items():
+        assert got[s][0] == shares and math.isclose(got[s][1], net_pnl) and got[s][2] == sma
