@@ -15,7 +15,7 @@ from revertex.sources import bar_files as bf
 from revertex.session import cut_lineage, new_dir, stored
 from revertex.sources import bars as sb
 from revertex.sources.bar_folder import list_bar_files, read_bar_rows
-from revertex.sources.bar_table import BarTable
+from revertex.sources.bar_table import BarTable, deliveries
 from revertex.sources.tables import Tables
 from revertex.sources.universe import universe_ranks
 from revertex.sources.universe import universe_reconcile as _reconcile
@@ -145,13 +145,13 @@ def bars_upsert(spark: SparkSession, data_dir: str, cutoff: str | None = None,
     if cutoff is not None:
         files = files.where(F.col("modified_ts") <= F.lit(cutoff).cast("timestamp_ntz"))
     day = F.to_date("modified_ts")
-    first = files.agg(F.min(day).alias("d")).first()["d"]
-    if first is None:
-        return BarTable(spark, root or new_dir(spark, "bars_upsert")).read()
-    files = files.withColumn("_batch", F.floor(F.datediff(day, F.lit(first)) / days_per_batch))
+    first = F.lit(files.agg(F.min(day)).first()[0]).cast("date")
+    # Files without a delivery time come first.
+    batch = F.coalesce(F.floor(F.datediff(day, first) / days_per_batch), F.lit(-1)).cast("int")
     table = BarTable(spark, root or new_dir(spark, "bars_upsert"))
-    for (b,) in files.select("_batch").distinct().orderBy("_batch").collect():
-        batch = files.where(F.col("_batch") == b).drop("_batch")
-        rows = t.minute_bars.join(batch.select(F.col("path").alias("file_path")), "file_path", "left_semi")
-        table.upsert(batch, rows)
+    new = files.withColumn("_batch", batch).join(table.ledger().select("path"), "path", "left_anti")
+    # All rows are read once and laid out by batch, so each merge reads only its own.
+    delivered = stored(deliveries(t.minute_bars, new), new_dir(spark, "deliveries"), "_batch")
+    for (b,) in delivered.select("_batch").distinct().orderBy("_batch").collect():
+        table.apply(delivered.where(F.col("_batch") == b))
     return table.read()

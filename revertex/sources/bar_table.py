@@ -37,7 +37,7 @@ from pyspark.sql.utils import AnalysisException
 from revertex.session import cut_lineage
 from revertex.sources.bar_files import select_bar_files
 from revertex.sources.bars import BAR_COLUMNS, empty_bar_files, ingest_bars
-from revertex.sources.tables import BAR_FILES
+from revertex.sources.tables import BAR_FILES, MINUTE_BARS
 
 _COMMITS = T.StructType([
     T.StructField("commit_id", T.StringType()),
@@ -56,6 +56,22 @@ _BARS = T.StructType([
 _QUARANTINE = "path string, symbol string, session date, n_rows bigint, reason string"
 
 
+# One row per bar row of a delivered file, with the file's listing entry beside it.
+DELIVERY = T.StructType([*BAR_FILES, *MINUTE_BARS])
+
+
+def deliveries(minute_bars: DataFrame, files: DataFrame) -> DataFrame:
+    """Every file of ``files`` with its bar rows; a file without rows keeps one, with a NULL ``file_path``.
+
+    A path listed more than once counts at its first delivery.  Columns of ``files``
+    beyond the listing's, such as a batch number, are kept.
+    """
+    rest = [c for c in files.columns if c != "path"]
+    first = F.min_by(F.struct(*rest), F.struct("modified_ts", *rest)).alias("_f")
+    listed = files.groupBy("path").agg(first).select("path", "_f.*")
+    return listed.join(minute_bars, F.col("path") == F.col("file_path"), "left")
+
+
 class BarTable:
     """A bars table under ``root`` (shared storage)."""
 
@@ -150,6 +166,11 @@ class BarTable:
         """Chosen files that gave a build no usable row: their ticker-days count as missing."""
         return self._read(self.quarantine_dir, _QUARANTINE).distinct()  # a build that resumed has listed them twice
 
+    def apply(self, delivered: DataFrame) -> bool:
+        """``upsert`` the files of ``delivered``, rows of the ``DELIVERY`` schema."""
+        rows = delivered.where(F.col("file_path").isNotNull()).select(*MINUTE_BARS.fieldNames())
+        return self.upsert(delivered.select(*BAR_FILES.fieldNames()).distinct(), rows)
+
     def upsert(self, batch_files: DataFrame, batch_rows: DataFrame) -> bool:
         """Apply a batch of delivered files; ``batch_rows`` holds their bar rows.
 

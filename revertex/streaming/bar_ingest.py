@@ -1,12 +1,12 @@
-"""Continuous bar ingest: bar files are applied to the bars table as they are listed.
+"""Continuous bar ingest: bar files are applied to the bars table as they are delivered.
 
-The stream is the folder listing of delivered files (rows of the ``bar_files``
-schema landing in ``listing_dir``).  Each micro-batch reads the rows of its
-files and merges them into a ``BarTable`` by ticker-day, so after every file
-has been consumed the table equals the batch ingest over all files, whatever
-the arrival split.
+The stream is a folder of deliveries: the listing entry of each bar file beside
+the file's rows (see ``deliveries``).  Each micro-batch reads only its own rows
+and merges them into a ``BarTable`` by ticker-day, so after every file has been
+consumed the table equals the batch ingest over all files, whatever the arrival
+split.
 
-Exactly-once: the stream's checkpoint records which listing files were
+Exactly-once: the stream's checkpoint records which deliveries were
 consumed, and a micro-batch replayed after a stop finds its files in the
 table's ledger and changes nothing.  Re-delivered files are skipped the same
 way.
@@ -15,29 +15,25 @@ way.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revertex.sources.bar_table import BarTable
-from revertex.sources.tables import BAR_FILES
+from revertex.session import cut_lineage
+from revertex.sources.bar_table import DELIVERY, BarTable
 
 
-def start_bar_ingest(spark: SparkSession, listing_dir: str, minute_bars: DataFrame, table_root: str,
-                     checkpoint_dir: str, files_per_trigger: int = 1,
-                     available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream; ``minute_bars`` is where a listed file's rows are read from."""
+def start_bar_ingest(spark: SparkSession, delivery_dir: str, table_root: str, checkpoint_dir: str,
+                     files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that merges the deliveries of ``delivery_dir`` into the table at ``table_root``."""
     table = BarTable(spark, table_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        paths = batch.select(F.col("path").alias("file_path")).distinct()
-        rows = minute_bars.join(paths, "file_path", "left_semi")
-        table.upsert(batch, rows)
+        table.apply(cut_lineage(batch))  # written once: the merge reads the files and their rows apart
 
-    listing = (
-        spark.readStream.schema(BAR_FILES)
+    delivered = (
+        spark.readStream.schema(DELIVERY)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(listing_dir)
+        .parquet(delivery_dir)
     )
-    writer = listing.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+    writer = delivered.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revertex.operators.curves import load_equity_curves
 from revertex.plans import bar_jobs
 from revertex.session import checkpoint_root
-from revertex.sources.bar_table import BarTable
+from revertex.sources.bar_table import BarTable, deliveries
 from revertex.sources.tables import EQUITY_CURVES, Tables
 from revertex.streaming.bar_ingest import start_bar_ingest
 from revertex.streaming.equity_monitor import EquityMonitor, monitor_of, start_equity_monitor
@@ -77,16 +77,17 @@ def test_bar_ingest_stream_equals_batch_ingest_with_redeliveries(spark, odd):
     root = fresh_root(spark, "ingest")
     day = F.to_date("modified_ts")
     first = t.bar_files.agg(F.min(day)).first()[0]
-    listing = t.bar_files.withColumn("_b", F.floor(F.datediff(day, F.lit(first)) / 5)).cache()
-    batches = [r[0] for r in listing.select("_b").distinct().orderBy("_b").collect()]
+    batch = F.floor(F.datediff(day, F.lit(first)) / 5)
+    delivered = deliveries(t.minute_bars, t.bar_files.withColumn("_b", batch)).cache()
+    batches = [r[0] for r in delivered.select("_b").distinct().orderBy("_b").collect()]
     half = len(batches) // 2
     for b in batches[:half] + batches[:1]:
-        listing.where(F.col("_b") == b).drop("_b").coalesce(1).write.mode("append").parquet(f"{root}/in")
-    start_bar_ingest(spark, f"{root}/in", t.minute_bars, f"{root}/table", f"{root}/ckpt").awaitTermination()
+        delivered.where(F.col("_b") == b).drop("_b").coalesce(1).write.mode("append").parquet(f"{root}/in")
+    start_bar_ingest(spark, f"{root}/in", f"{root}/table", f"{root}/ckpt").awaitTermination()
     # Restart after a stop with the rest of the deliveries.
     for b in batches[half:]:
-        listing.where(F.col("_b") == b).drop("_b").coalesce(1).write.mode("append").parquet(f"{root}/in")
-    start_bar_ingest(spark, f"{root}/in", t.minute_bars, f"{root}/table", f"{root}/ckpt").awaitTermination()
+        delivered.where(F.col("_b") == b).drop("_b").coalesce(1).write.mode("append").parquet(f"{root}/in")
+    start_bar_ingest(spark, f"{root}/in", f"{root}/table", f"{root}/ckpt").awaitTermination()
     got = BarTable(spark, f"{root}/table").read()
     want = bar_jobs.ingest_bars(spark, odd)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
