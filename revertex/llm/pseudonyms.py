@@ -7,10 +7,17 @@ two halves take turns in being shifted by a keyed hash of the other.  A
 permutation gives equal values equal pseudonyms and different values different
 ones, so values stay linked across documents, and a card number still has a valid
 check digit.  Everything is a column expression; no row leaves its task.
+
+Security codes, expiry dates and other numbers often stand beside a card number.
+So the check digit is tested on every stretch of digits between separators that
+may be a card, and only those that pass are taken: first those written as cards
+usually are, then the rest of the text is searched for all other values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +30,14 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]
 IPV4 = rf"(?<![A-Za-z0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[A-Za-z0-9])"
 DATE = rf"{_START}(?:19|20)\d\d-[01]\d-[0-3]\d{_STOP}"
 PHONE = rf"(?<![A-Za-z0-9+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}{_STOP}"
-CARD = rf"{_START}\d(?:[ -]?\d){{12,18}}{_STOP}"
+#: A further digit of a card number; a separator before an address or telephone number with dots ends it.
+_NEXT = r"(?:(?:[ -](?!\d{1,3}\.\d{1,3}\.\d))?\d)"
+CARD = rf"{_START}\d{_NEXT}{{12,18}}{_STOP}"
 ANY = "|".join((EMAIL, IPV4, DATE, PHONE, CARD))
+#: Card numbers as they are usually written: in one piece, or in groups of 4-4-4-4, 4-6-5 or 4-6-4 digits.
+USUAL_CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+#: Separators within a card number that has other digits beside it; with more, any list of small numbers would hold some.
+MOST_SEPARATORS = 4
 #: Days from 1900-01-01 on within which dates are permuted.
 DAYS = 1 << 16
 
@@ -131,6 +144,30 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
+def card_patterns(text: Column) -> Column:
+    """A struct of two patterns, ``usual`` and ``other``, that match the text's valid card numbers and nothing else."""
+
+    def starting(form: str) -> Column:
+        """What has the form, from each start of a number on; these may overlap."""
+        return F.regexp_extract_all(text, F.lit(f"{_START}(?=({form}){_STOP})"), F.lit(1))
+
+    def pattern(values: Column) -> Column:
+        valid = F.array_distinct(F.filter(values, lambda v: luhn(digits_of(v))))
+        return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit("(?!)"), valid), F.lit(f"){_STOP}"))
+
+    few_separators = lambda v: F.length(v) - F.length(digits_of(v)) <= MOST_SEPARATORS
+    parts = F.filter(F.concat(*[starting(rf"\d{_NEXT}{{{n - 1}}}") for n in range(19, 12, -1)]), few_separators)
+    whole = F.regexp_extract_all(text, F.lit(CARD), F.lit(0))
+    return F.struct(pattern(starting(USUAL_CARD)).alias("usual"), pattern(F.concat(whole, parts)).alias("other"))
+
+
+def replaced(text: Column, pattern: Column, key: str, rest: Callable[[Column], Column] = lambda between: between) -> Column:
+    """``text`` with pseudonyms for what the pattern finds, and ``rest`` of what stands between."""
+    between, found = F.transform(F.split(text, pattern, -1), rest), F.regexp_extract_all(text, pattern, F.lit(0))
+    pairs = F.zip_with(between, F.transform(found, lambda v: pseudonym(v, key)), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))
+    return F.array_join(F.flatten(pairs), "")
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with pseudonyms in ``text``; all other columns stay.
 
@@ -138,11 +175,13 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     pseudonym of a value, so it is to be kept like a password.
     """
     text = F.col("text").cast("string")
-    between, found = F.split(text, ANY, -1), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    joined = F.array_join(
-        F.flatten(F.zip_with(between, F.transform(found, lambda v: pseudonym(v, key)), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), ""
-    )
-    made = F.when(text.rlike(r"[0-9@]") & text.rlike(ANY), joined).otherwise(text)
+
+    def without_values(cards: Column) -> Column:
+        others = F.concat(F.lit("|".join((IPV4, DATE, PHONE, ""))), cards["other"])
+        return replaced(text, F.concat(F.lit(f"{EMAIL}|"), cards["usual"]), key, lambda between: replaced(between, others, key))
+
+    found = F.transform(F.array(card_patterns(text)), without_values)[0]  # the patterns are made once per text
+    made = F.when(text.rlike(r"[0-9@]") & text.rlike(ANY), found).otherwise(text)
     return docs.select(*[made.alias(c) if c == "text" else column(c) for c in docs.columns])
 
 

@@ -48,3 +48,24 @@ def test_other_texts_stay(spark):
     wrong = card_numbers(1)[0][:-1]
     texts = [None, "", "no numbers", f"{wrong}{(int(card_numbers(1)[0][-1]) + 1) % 10}", "2024-02-31", "999.1.1.1", "1.2.3.4.5", "a" * 300_000, "v1234567890123456x", "12 34"]
     assert run(spark, texts) == texts
+
+
+def test_cards_beside_other_numbers(spark):
+    cards = card_numbers(40)
+    new = dict(zip(cards, run(spark, cards)))
+    spaced = lambda c: re.sub(r"(\d{4})(?=\d)", r"\1 ", c)
+    forms = ["{} 123", "2 {}", "{} 12/27", "12345 {} 123", "1234-{}", "123 456 {}"]
+    made = run(spark, [form.format(c) for c in cards for form in forms])
+    assert made == [form.format(new[c]) for c in cards for form in forms]
+    forms = ["{} 123", "2 {}", "{} 12/27", "123 456 {}", "{} 3rd"]
+    made = run(spark, [form.format(spaced(c)) for c in cards for form in forms])
+    assert made == [form.format(spaced(new[c])) for c in cards for form in forms]
+    halves = [f"{c[:8]} {c[8:]}" for c in cards]
+    assert not any(h in m for h, m in zip(halves, run(spark, [f"{h} 123" for h in halves])))
+
+
+def test_values_after_other_numbers(spark):
+    values = ["269-555-0123", "269.555.0123", "2024-01-15", "10.0.3.7", "77@example.com"]
+    new = run(spark, values)
+    for before in ("12345678", "4000000000000000"):  # no valid card, alone or with what follows
+        assert run(spark, [f"{before} {v}" for v in values]) == [f"{before} {v}" for v in new]
