@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,9 @@ LENGTH = 2048
 GROUP = 3_000_000
 #: The vocabulary's split of a text into pieces, as its publisher states it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Texts with longer runs of one kind are encoded in parts of this many characters, because merging takes long there.
+#: Longer pieces are encoded in parts of this many characters, because merging takes long there.
 RUN = 4096
+#: Only texts with such a run can hold a longer piece.
 _LONG_RUN = re.compile(rf"\S{{{RUN}}}|\s{{{RUN}}}")
 
 
@@ -92,9 +94,11 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
 
 
 def encode(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokenizer's ids of a text; only single pieces longer than ``RUN`` are cut."""
     if not _LONG_RUN.search(text):
         return tokenizer.encode_ordinary(text)
-    parts = (text[k : k + RUN] for k in range(0, len(text), RUN))
+    pieces = (m.span() for m in regex.finditer(PATTERN, text))
+    parts = (text[k : min(k + RUN, end)] for start, end in pieces for k in range(start, end, RUN))
     return [token for part in parts for token in tokenizer.encode_ordinary(part)]
 
 

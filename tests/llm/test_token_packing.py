@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from revertex.llm.token_packing import best_fit, encoding, pack_documents
+from revertex.llm.token_packing import best_fit, encode, encoding, pack_documents
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -55,3 +55,15 @@ def test_round_trip(spark):
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), VOCABULARY).count() == 0
+
+
+def test_long_runs_leave_other_tokens_alone():
+    tokenizer = encoding(open(VOCABULARY, "rb").read())
+    rng = random.Random(3)
+    words = " ".join(rng.choice(["ordinary", "words", "it's", "12,5", "\x1c\x85", "\u3000", "\n\n"]) for _ in range(3000))
+    for run in ("中文、" * 3000, "aB3+/" * 2000):  # no white space, but many pieces
+        assert encode(tokenizer, f"{words}{run}\n\n{words}") == tokenizer.encode_ordinary(f"{words}{run}\n\n{words}")
+    made = encode(tokenizer, f"{words}\n\n{'x' * 10_000}\n\n{words}")
+    around = tokenizer.encode_ordinary(f"{words}\n\nx\n\n{words}")
+    first = around.index(tokenizer.encode_ordinary("x")[0])
+    assert made[:first] == around[:first] and made[first - len(around) + 1 :] == around[first + 1 :]
