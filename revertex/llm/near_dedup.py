@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revertex.llm import bagminhash
-from revertex.llm.rows import texts
+from revertex.llm.rows import carried, texts
 from revertex.session import cut_lineage
 
 SIMILARITY = 0.8
@@ -177,10 +177,27 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """One document of each group, with its own columns: that of the smallest ``doc_id``."""
-    classes = near_duplicates(docs, least)
-    gone = cut_lineage(classes.where("doc_id <> class_id").select("doc_id"))
-    return docs.join(bounded(gone), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group, with its own columns: that of the smallest ``doc_id``, null last.
+
+    Texts are told apart by their digest, so a ``doc_id`` may be null, repeated,
+    or stand for several texts.  Of rows that repeat ``doc_id`` and text, one
+    stays.  Rows with a null text, or one without words, all stay.
+    """
+    rows = carried(docs).withColumn("digest", F.xxhash64("text"))
+    some = rows.where(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"))
+    place = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), F.col("document.doc_id").alias("doc_id"))
+    known = some.groupBy("digest").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n"))
+    classes = near_duplicates(some.select(F.col("digest").alias("doc_id"), "text"), least)
+    classes = classes.groupBy(F.col("doc_id").alias("digest")).agg(F.min("class_id").alias("class_id"))
+    placed = cut_lineage(known.join(classes, "digest"))
+    kept = placed.groupBy("class_id").agg(F.min(F.struct("place", "digest", "n")).alias("kept")).select("kept.*")
+    kept = cut_lineage(kept)
+    # Texts of a single row stay where they are; of the others that are kept, one row is taken.
+    gone = cut_lineage(placed.select("digest").join(kept.where("n = 1"), "digest", "left_anti"))
+    repeated = cut_lineage(kept.where("n > 1").select("place", "digest"))
+    one = some.withColumn("place", place).join(bounded(repeated), ["place", "digest"], "left_semi").dropDuplicates(["digest"])
+    single = rows.join(bounded(gone), "digest", "left_anti")
+    return single.select("document.*").union(one.select("document.*"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

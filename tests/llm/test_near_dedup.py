@@ -71,6 +71,17 @@ def test_groups_equal_all_pairs(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(truth.values()))
 
 
+def test_one_row_of_each_group(spark):
+    """Repeated and null ids, and an id with two texts."""
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(60)) for x in "abcd")
+    rows = [(1, a), (1, a), (2, f"{a} end"), (2, b), (None, c), (None, c), (None, a), (3, d), (None, d), (4, None), (4, None), (None, "?!")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, digest int").repartition(3)
+    kept = near_dedup.without_near_duplicates(docs)
+    expected = [(1, a), (2, b), (None, c), (3, d), (4, None), (4, None), (None, "?!")]
+    assert kept.columns == docs.columns
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(repr, expected))
+
+
 def test_links_missed_by_leaders():
     """Two texts that are alike, in a bucket whose other texts are not like them."""
     import pandas as pd
