@@ -5,7 +5,9 @@ size takes each of its documents floor(f) times for certain, and the remaining
 fraction by sampling without replacement: each document draws random odds
 u / (1 - u), which are divided by the odds of its inclusion, and the documents
 of the lowest quotients are taken until the words suffice (Rosen's Pareto order
-sampling, with a sample of fixed size in words).
+sampling, with a sample of fixed size in words).  All documents of a source have
+the same inclusion probability, and each source is sampled by itself, so the odds
+do not change the order: within a source this is equal-probability sampling.
 
 A few long documents could miss a target by far, so documents are sampled in
 bands of their size: first the long ones, whose miss the next band makes up
