@@ -236,3 +236,25 @@ __all__ = [
     "drop_bad_prices", "conflicting_bars", "bar_quality_report", "bar_coverage",
     "ticker_delivery_profile", "select_period", "trading_calendar",
 ]
+
+
+def price_spikes(bars: DataFrame, trades: DataFrame, k: float = 2.0) -> DataFrame:
+    """Bars with a price above ``k`` times, or below one ``k``-th of, their session's median close.
+
+    ``fills_trade`` tells whether the trade of that symbol and session was filled at a price
+    of this bar.  Prices that are missing or not above zero are no spikes.
+    """
+    session = Window.partitionBy("symbol", "session")
+    level = F.median(F.when(F.col("close") > 0, F.col("close"))).over(session)
+    last_close = F.max(F.when(F.col("close").isNotNull(), F.col("bar_idx"))).over(session)
+    far = F.lit(False)
+    for c in PRICE_ONLY:
+        price, median = F.col(c), F.col("median_close")
+        far = far | F.coalesce((price > 0) & ((price > dbl(k) * median) | (price < median / dbl(k))), F.lit(False))
+    spikes = bars.withColumns({"median_close": level, "_last": last_close}).where(far)
+    fills = trades.select("symbol", "session", "entry_idx", "exit_idx", "exit_reason")
+    exit_idx = F.when(F.col("exit_reason") == "close", F.col("_last")).otherwise(F.col("exit_idx"))
+    filled = F.col("bar_idx").isin(F.col("entry_idx"), exit_idx)
+    return spikes.join(fills, ["symbol", "session"], "left").select(
+        "symbol", "session", "bar_idx", "ts", *PRICE_ONLY, "median_close", F.coalesce(filled, F.lit(False)).alias("fills_trade")
+    )

@@ -156,6 +156,29 @@ def symbol_performance(trades: DataFrame) -> DataFrame:
     )
 
 
+SUBTOTAL_COLUMNS = ["portfolio_id", "symbol", "month", "exit_reason"]
+
+
+def profit_subtotals(trades: DataFrame) -> DataFrame:
+    """Profit by portfolio, ticker, month of entry and exit reason, with every subtotal up to the grand total.
+
+    ``level`` names the columns that a row keeps; the others are totalled and null.  So a
+    missing exit reason, a group of its own, stays apart from the total over all reasons.
+    Trades are summed per finest group first, and the subtotals add up these sums.
+    """
+    pnl = nan_to_null("pnl")
+    month = F.trunc(F.to_date("entry_time"), "month").alias("month")
+    groups = trades.select("portfolio_id", "symbol", month, "exit_reason", pnl.alias("pnl")).groupBy(*SUBTOTAL_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n"), F.count("pnl").alias("closed"), F.count_if(F.col("pnl") > 0).alias("wins"), F.sum("pnl").alias("pnl")
+    )
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in SUBTOTAL_COLUMNS])
+    closed = F.sum("closed")
+    return groups.cube(*SUBTOTAL_COLUMNS).agg(
+        level.alias("level"), F.sum("n").alias("n_trades"), closed.alias("closed"), F.coalesce(F.sum("pnl"), dbl(0.0)).alias("total_pnl"),
+        F.try_divide(F.sum("wins"), closed).alias("win_rate"),
+    ).select("level", *SUBTOTAL_COLUMNS, "n_trades", "closed", "total_pnl", "win_rate").where("n_trades > 0")
+
+
 def exit_reason_summary(trades: DataFrame) -> DataFrame:
     """Counts and profit by exit kind per portfolio; a missing kind is 'unknown'."""
     return trades.groupBy(

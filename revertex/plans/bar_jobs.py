@@ -16,6 +16,7 @@ from revertex.session import cut_lineage, new_dir, stored
 from revertex.sources import bars as sb
 from revertex.sources.bar_folder import list_bar_files, read_bar_rows
 from revertex.sources.bar_table import BarTable, deliveries
+from revertex.sources.redelivery import redelivery_changes as _redelivery_changes
 from revertex.sources.tables import Tables
 from revertex.sources.universe import universe_ranks
 from revertex.sources.universe import universe_reconcile as _reconcile
@@ -110,6 +111,12 @@ def late_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return bf.late_bar_files(Tables(spark, data_dir).bar_files)
 
 
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars that re-sent files would add, remove or change."""
+    t = Tables(spark, data_dir)
+    return _redelivery_changes(t.minute_bars, t.bar_files)
+
+
 def ticker_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return q.ticker_delivery_profile(t.bar_files, t.minute_bars, bf.select_bar_files(t.bar_files))

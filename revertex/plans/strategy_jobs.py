@@ -10,7 +10,9 @@ from revertex.operators import daily as od
 from revertex.operators import indicators as oi
 from revertex.operators import signals as os_
 from revertex.operators import trades as ot
+from revertex.operators.bar_quality import price_spikes as _price_spikes
 from revertex.operators.bar_quality import select_period as _select_period
+from revertex.operators.signal_study import zscore_deciles as _zscore_deciles
 from revertex.operators.walk_forward import walk_forward as _walk_forward
 from revertex.params import DEFAULT, StrategyParams, run_period
 from revertex.plans.bar_jobs import clean_bars
@@ -173,3 +175,14 @@ def period_backtest(spark: SparkSession, data_dir: str, period: str = "JAN",
         "symbol", "session", "entry_time", "exit_time", "entry_price", "exit_price",
         "shares", "pnl", "exit_reason",
     )
+
+
+def zscore_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What bars earn by the session's end, by decile of their z-score."""
+    return _zscore_deciles(clean_bars(spark, data_dir))
+
+
+def price_spikes(spark: SparkSession, data_dir: str, k: float = 2.0) -> DataFrame:
+    """Bars far off their session's price level, and the strategy trades that filled at them."""
+    bars = cut_lineage(clean_bars(spark, data_dir))
+    return _price_spikes(bars, ot.strategy_trades(strategy_frame(spark, data_dir, bars=bars), DEFAULT), k)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revertex.operators import trade_analytics as ta
+from revertex.operators import trade_risk as tr
 from revertex.operators.curves import load_equity_curves
 from revertex.operators.daily import daily_trend
 from revertex.plans.bar_jobs import clean_bars
@@ -111,3 +112,28 @@ def audit_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks that logged trades fail against the bars, the curves and the strategy's rules."""
     curves = load_equity_curves(Tables(spark, data_dir).equity_curves)
     return ta.audit_trade_log(logged_trades(spark, data_dir), clean_bars(spark, data_dir), curves)
+
+
+def profit_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged profit by portfolio, ticker, month and exit reason, with all subtotals."""
+    return ta.profit_subtotals(logged_trades(spark, data_dir))
+
+
+def trade_leverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account value behind each logged trade at entry, and whether the size limit was kept."""
+    return tr.trade_leverage(logged_trades(spark, data_dir), load_equity_curves(Tables(spark, data_dir).equity_curves))
+
+
+def peak_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most positions and capital that each logged run held at once."""
+    return tr.peak_positions(logged_trades(spark, data_dir))
+
+
+def fill_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged trade beside what the market traded in its first minutes."""
+    return tr.fill_quality(logged_trades(spark, data_dir), clean_bars(spark, data_dir))
+
+
+def profit_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each logged run's profit could be luck."""
+    return tr.profit_confidence(logged_trades(spark, data_dir))

@@ -83,6 +83,13 @@ TABLES: dict[str, tuple[str, list[str]]] = {
     "parameter_sweep": ("operators/parameter_sweep.sql", ["bar_indicators", "daily_trend", "clean_bars"]),
     "strategy_equity_curve": ("operators/strategy_equity_curve.sql", ["universe_ranks", "clean_bars",
                                                                       "mark_to_market", "cash_ledger"]),
+    "trade_leverage": ("operators/trade_leverage.sql", ["unique_trades", "clean_curves"]),
+    "profit_subtotals": ("operators/profit_subtotals.sql", ["unique_trades"]),
+    "peak_positions": ("operators/peak_positions.sql", ["unique_trades"]),
+    "fill_quality": ("operators/fill_quality.sql", ["unique_trades", "clean_bars"]),
+    "zscore_deciles": ("operators/zscore_deciles.sql", ["clean_bars", "bar_indicators"]),
+    "price_spikes": ("operators/price_spikes.sql", ["clean_bars", "strategy_trades"]),
+    "redelivery_changes": ("sources/redelivery_changes.sql", ["raw_bar_times", "chosen_bar_files"]),
     "bar_quality_report": ("sources/bar_quality_report.sql", ["chosen_bar_files", "raw_bar_times",
                                                                "clean_bars"]),
 }
@@ -188,6 +195,20 @@ QUERIES: dict[str, tuple[str, list[str]]] = {
     "bar_quality_report": ("bar_quality_report", ["symbol", "session", "raw_rows", "no_time", "out_of_hours",
                                                   "bars", "null_close", "bad_price", "high_below_low",
                                                   "repeated_ts"]),
+    "trade_leverage": ("trade_leverage", ["trade_id", "portfolio_id", "entry_time", "equity_ts", "equity",
+                                          "notional", "leverage", "over_cap"]),
+    "profit_subtotals": ("profit_subtotals", ["level", "portfolio_id", "symbol", "month", "exit_reason",
+                                              "n_trades", "closed", "total_pnl", "win_rate"]),
+    "peak_positions": ("peak_positions", ["portfolio_id", "max_open", "max_open_ts", "max_capital",
+                                          "max_capital_ts", "over_limit"]),
+    "fill_quality": ("fill_quality", ["trade_id", "portfolio_id", "symbol", "market_volume", "participation",
+                                      "vwap", "price_gap"]),
+    "zscore_deciles": ("zscore_deciles", ["decile", "n_bars", "min_z", "max_z", "n_returns", "avg_return",
+                                          "win_rate"]),
+    "price_spikes": ("price_spikes", ["symbol", "session", "bar_idx", "ts", "open", "high", "low", "close",
+                                      "median_close", "fills_trade"]),
+    "redelivery_changes": ("redelivery_changes", ["path", "symbol", "session", "ts", "open", "high", "low",
+                                                  "close", "volume", "delta", "change"]),
     # With its default of no confirmation bars, the confirmed signals are the entry signals.
     "confirm_bars": ("entry_signals", ["symbol", "session", "bar_idx", "z", "exec_price", "exec_ts",
                                        "reason"]),
