@@ -7,7 +7,7 @@ rather than one row per bar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revertex.functions.columns import day_sequence, dbl, is_weekday, normalize_symbol
@@ -35,22 +35,27 @@ def session_summary(bars: DataFrame) -> DataFrame:
     )
 
 
+def bucket_start(width_minutes: int) -> Column:
+    """Start of a bar's bucket; buckets start at multiples of the width after midnight."""
+    minute = F.floor(F.col("ms_of_day") / (60_000 * width_minutes)) * width_minutes
+    return F.timestamp_add("MINUTE", minute, F.col("session").cast("timestamp_ntz"))
+
+
+def bucket_values() -> list[Column]:
+    """The values of a coarser bar, from the bars of its bucket."""
+    return [
+        F.min_by("open", "bar_idx").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "bar_idx").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("n_bars"),
+    ]
+
+
 def resample_bars(bars: DataFrame, width_minutes: int = 5) -> DataFrame:
-    """OHLCV bars of ``width_minutes``; buckets start at multiples of the width after midnight."""
-    bucket_min = F.floor(F.col("ms_of_day") / (60_000 * width_minutes)) * width_minutes
-    bucket_ts = F.timestamp_add("MINUTE", bucket_min, F.col("session").cast("timestamp_ntz"))
-    return (
-        bars.withColumn("bucket_ts", bucket_ts)
-        .groupBy("symbol", "session", "bucket_ts")
-        .agg(
-            F.min_by("open", "bar_idx").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "bar_idx").alias("close"),
-            F.sum("volume").alias("volume"),
-            F.count(F.lit(1)).alias("n_bars"),
-        )
-    )
+    """OHLCV bars of ``width_minutes``."""
+    return bars.groupBy("symbol", "session", bucket_start(width_minutes).alias("bucket_ts")).agg(*bucket_values())
 
 
 def liquidity_filter(bars: DataFrame, min_volume: float = 1_000_000.0) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revertex.operators import bar_quality as q
+from revertex.operators.activity import ActivitySummaries
 from revertex.sources import bar_files as bf
+from revertex.operators.trade_analytics import unique_trades
 from revertex.session import cut_lineage, new_dir, stored
 from revertex.sources import bars as sb
 from revertex.sources.bar_folder import list_bar_files, read_bar_rows
@@ -68,6 +70,26 @@ def load_bar_folder(spark: SparkSession, folder: str, out_dir: str | None = None
     return sb.ingest_bars(rows, listing)
 
 
+def load_ticker_days(spark: SparkSession, folder: str, tickers: list[str] | None = None, first: str | None = None,
+                     last: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The clean bars of some tickers and days of a vendor's folder, from these files alone.
+
+    All tickers are read by default, and the latest session.  The listing settles which
+    file counts for a ticker-day, so no other file is opened.  The files opened are listed
+    in ``opened_files`` of ``out_dir``, a new folder of the shared folder by default.  A
+    ticker-day without a readable file gives no bars.
+    """
+    listing = cut_lineage(list_bar_files(spark, folder))
+    chosen = bf.select_bar_files(listing)
+    latest = None if first and last else chosen.agg(F.max("session")).first()[0]
+    day = F.col("session").between(F.lit(first or latest).cast("date"), F.lit(last or latest).cast("date"))
+    wanted = chosen.where(day if tickers is None else day & F.col("symbol").isin(tickers))
+    opened = stored(wanted.select("symbol", "session", "path"), f"{out_dir or new_dir(spark, 'ticker_days')}/opened_files")
+    # One path per wanted ticker-day: Spark's own file listing is as long.
+    rows = read_bar_rows(spark, folder, [r["path"] for r in opened.select("path").collect()])
+    return sb.ingest_bars(rows, listing.join(opened.select("path"), "path", "left_semi"))
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.session_summary(clean_bars(spark, data_dir))
 
@@ -162,3 +184,16 @@ def bars_upsert(spark: SparkSession, data_dir: str, cutoff: str | None = None,
     for (b,) in delivered.select("_batch").distinct().orderBy("_batch").collect():
         table.apply(delivered.where(F.col("_batch") == b))
     return table.read()
+
+
+def activity_by_period(spark: SparkSession, data_dir: str, periods: DataFrame | None = None, root: str | None = None) -> DataFrame:
+    """Typical and peak minute volume, and trading runs, per ticker and period.
+
+    Days that ``root`` lacks are summarised first; the periods are then answered from the
+    stored summaries.  ``root`` is a new folder of the shared folder by default, and
+    ``periods`` are every week and the whole span.
+    """
+    t = Tables(spark, data_dir)
+    summaries = ActivitySummaries(spark, root or new_dir(spark, "activity"))
+    summaries.add_days(clean_bars(spark, data_dir), unique_trades(t.trade_log))
+    return summaries.by_period(periods)

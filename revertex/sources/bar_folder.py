@@ -9,6 +9,7 @@ a bad value costs that value and not its row or file.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,8 +23,11 @@ VALUES = [name for name in MINUTE_BARS.fieldNames() if name != "file_path"]
 TIMES = ["date", "ms_of_day", "timestamp"]
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder.rstrip('/')}/bars")
+def _files(spark: SparkSession, folder: str, paths: list[str] | None = None) -> DataFrame:
+    """The folder's files, or only those of ``paths``; a file is opened once its ``content`` is read."""
+    root = folder.rstrip("/")
+    named = [f"{root}/bars"] if paths is None else [f"{root}/" + re.sub(r"([\\\[\]{}*?])", r"\\\1", p) for p in paths]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(named)
     return files.withColumn("path", F.regexp_extract("path", r"bars/[^/]+/[^/]+$", 0))
 
 
@@ -54,8 +58,10 @@ def parse(content: bytes) -> pa.Table | None:
         return None
 
 
-def read_bar_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of every readable bar file, under the schema of ``minute_bars``."""
+def read_bar_rows(spark: SparkSession, folder: str, paths: list[str] | None = None) -> DataFrame:
+    """Every row of every readable bar file, or of those in ``paths``, under the schema of ``minute_bars``."""
+    if paths is not None and not paths:
+        return spark.createDataFrame([], MINUTE_BARS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -65,7 +71,7 @@ def read_bar_rows(spark: SparkSession, folder: str) -> DataFrame:
                     names = pa.array([path] * rows.num_rows, pa.string())
                     yield from rows.add_column(0, "file_path", names).combine_chunks().to_batches()
 
-    raw = _files(spark, folder).select("path", "content").mapInArrow(
+    raw = _files(spark, folder, paths).select("path", "content").mapInArrow(
         run, ", ".join(f"{name} string" for name in MINUTE_BARS.fieldNames())
     )
     number = {f.name: F.col(f.name).try_cast("double").try_cast(f.dataType) for f in MINUTE_BARS if f.dataType.typeName() != "string"}
