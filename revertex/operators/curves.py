@@ -104,14 +104,17 @@ def equity_returns(curves: DataFrame) -> DataFrame:
 
 
 def drawdown_series(curves: DataFrame) -> DataFrame:
-    """Running peak and drawdown at every point."""
+    """Running peak and drawdown at every point; there is no drawdown while the peak is 0."""
     return running(curves, "equity", "peak", "max").select(
-        P, "ts", "equity", "peak", ((F.col("equity") - F.col("peak")) / F.col("peak")).alias("drawdown")
+        P, "ts", "equity", "peak", F.try_divide(F.col("equity") - F.col("peak"), F.col("peak")).alias("drawdown")
     )
 
 
 def performance_summary(curves: DataFrame, trading_days: int = 252, minutes_per_day: int = 390) -> DataFrame:
-    """Total and annualized return, maximum drawdown and minute-scaled Sharpe per curve."""
+    """Total and annualized return, maximum drawdown and minute-scaled Sharpe per curve.
+
+    A curve that starts at 0 has no return, and one that never leaves 0 no drawdown.
+    """
     ends = curves.groupBy(P).agg(
         F.min_by("equity", "ts").alias("_first"),
         F.max_by("equity", "ts").alias("_last"),
@@ -122,7 +125,7 @@ def performance_summary(curves: DataFrame, trading_days: int = 252, minutes_per_
         F.avg("ret").alias("_mean"), F.stddev_samp("ret").alias("_sd")
     )
     scale = math.sqrt(trading_days * minutes_per_day)
-    total = F.col("_last") / F.col("_first") - 1
+    total = F.try_divide(F.col("_last"), F.col("_first")) - 1
     return (
         ends.join(dd, P).join(rets, P, "left")
         .select(
@@ -262,7 +265,7 @@ def drawdown_episodes(curves: DataFrame) -> DataFrame:
     dd = drawdown_series(curves).withColumn("_in", F.col("drawdown") < 0)
     nb = next_point(previous_point(dd, ["ts", "equity", "_in"]), ["ts"])
     starts = nb.withColumn(
-        "_start", (F.col("_in") & ~F.coalesce(F.col("prev__in"), F.lit(False))).cast("int")
+        "_start", (F.coalesce("_in", F.lit(False)) & ~F.coalesce(F.col("prev__in"), F.lit(False))).cast("int")
     )
     ids = running(starts, "_start", "_episode", "sum")
     inside = ids.where(F.col("_in"))
@@ -275,7 +278,7 @@ def drawdown_episodes(curves: DataFrame) -> DataFrame:
         F.max_by("next_ts", "ts").alias("end_ts"),
     ).select(
         P, "start_ts", "peak_ts", "peak", "trough_ts",
-        (F.col("_trough") / F.col("peak") - 1).alias("depth"),
+        (F.try_divide(F.col("_trough"), F.col("peak")) - 1).alias("depth"),
         "end_ts",
         F.datediff(F.to_date("end_ts"), F.to_date("peak_ts")).alias("days"),
     )

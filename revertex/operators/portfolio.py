@@ -286,17 +286,22 @@ def daily_closing_cash(legs: DataFrame, first, last, capital: float) -> DataFram
     )
 
 
-def strategy_equity_points(mtm: DataFrame, legs: DataFrame, bars: DataFrame,
+def strategy_equity_points(mtm: DataFrame, legs: DataFrame, sessions: DataFrame,
                            capital: float = 1_000_000.0) -> DataFrame:
     """The strategy's equity points: a seed, the step marks and each weekday's 16:00 cash.
 
+    The curve spans the weekdays from the first to the last of ``sessions``.
+
     ``seq`` and ``step`` order points that share a time: a step's time is the
     bar time of the lowest-ranked symbol having that bar, so two steps can
     land on the same minute; the later step is the later state of the run.
     """
-    span = bars.agg(F.min("session").alias("a"), F.max("session").alias("b"))
+    # dayofweek: Sunday 1, Saturday 7; a span that starts on a weekend starts on the Monday after.
+    first, day = F.min("session"), F.dayofweek(F.min("session"))
+    monday = F.date_add(first, F.when(day == 7, 2).when(day == 1, 1).otherwise(0))
+    span = sessions.agg(monday.alias("a"), F.max("session").alias("b"))
     first, last = span.select("a").scalar(), span.select("b").scalar()
-    spark = bars.sparkSession
+    spark = sessions.sparkSession
     seed = spark.range(1).select(first.cast("timestamp_ntz").alias("ts"), dbl(capital).alias("equity"),
                                  F.lit(0).alias("seq"), F.lit(0).alias("step"))
     marks = mtm.where(F.col("ts").isNotNull()).select("ts", "equity", F.lit(1).alias("seq"), "step")

@@ -1,11 +1,10 @@
 -- The run's minute equity curve: seed, step marks and each weekday's 16:00 cash, forward-filled.
-WITH span AS (
-    SELECT min(session) AS a, max(session) AS b FROM clean_bars JOIN universe_ranks USING (symbol)
-),
-days AS (
-    SELECT d::DATE AS session FROM span, range(span.a::TIMESTAMP, span.b::TIMESTAMP + INTERVAL 1 DAY, INTERVAL 1 DAY) AS g(d)
+WITH days AS (
+    SELECT d::DATE AS session
+    FROM (SELECT min(session)::TIMESTAMP AS a, max(session)::TIMESTAMP AS b FROM clean_bars) AS s, range(s.a, s.b + INTERVAL 1 DAY, INTERVAL 1 DAY) AS g(d)
     WHERE isodow(d) <= 5
 ),
+span AS (SELECT min(session) AS a, max(session) AS b FROM days),
 points AS (
     SELECT a::TIMESTAMP AS ts, 1000000::DOUBLE AS equity, 0 AS seq, 0 AS step FROM span
     UNION ALL

@@ -31,6 +31,7 @@ class StrategyRun:
     frame: DataFrame  # gate frame with reason
     trades: DataFrame
     lengths: DataFrame
+    sessions: DataFrame  # every session with bars, of any symbol
 
 
 def strategy_run(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT,
@@ -46,9 +47,11 @@ def strategy_run(spark: SparkSession, data_dir: str, params: StrategyParams = DE
     """
     t = Tables(spark, data_dir)
     ranks = universe_ranks(t.universe)
-    bars = clean_bars(spark, data_dir).join(ranks, "symbol")
+    every = clean_bars(spark, data_dir)
     if materialize:
-        bars = cut_lineage(bars)
+        every = cut_lineage(every)
+    sessions = every.select("session").distinct()
+    bars = every.join(ranks, "symbol")
     daily = daily_trend(bars, ranks.select("symbol"), params)
     frame = os_.signal_frame(bars, daily, params)
     if materialize:
@@ -58,7 +61,7 @@ def strategy_run(spark: SparkSession, data_dir: str, params: StrategyParams = DE
     lengths = os_.session_lengths(bars)
     if materialize:
         trades, lengths = cut_lineage(trades), cut_lineage(lengths)
-    return StrategyRun(ranks, bars, frame, trades, lengths)
+    return StrategyRun(ranks, bars, frame, trades, lengths, sessions)
 
 
 def cash_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +138,7 @@ def strategy_equity_curve(spark: SparkSession, data_dir: str, out_dir: str | Non
 def equity_curve_of(run: StrategyRun, capital: float) -> DataFrame:
     mtm = op.mark_to_market(run.trades, run.bars, run.lengths, run.ranks, capital)
     legs = op.trade_legs(run.trades, run.ranks)
-    points = op.strategy_equity_points(mtm, legs, run.bars, capital).withColumn(
+    points = op.strategy_equity_points(mtm, legs, run.sessions, capital).withColumn(
         "portfolio_id", F.lit("strategy"))
     curve = forward_fill_minutes(
         points.withColumn("_o", F.struct("ts", "seq", "step")), ["portfolio_id"], order="_o")

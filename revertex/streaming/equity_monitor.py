@@ -39,7 +39,7 @@ def monitor_of(points: DataFrame, breach_drawdown: float = -0.05) -> DataFrame:
     worst = drawdown_series(points).groupBy(P).agg(F.min("drawdown").alias("max_drawdown"))
     return last.join(worst, P).select(
         P, "last_ts", "last_equity", "peak",
-        (F.col("last_equity") / F.col("peak") - 1).alias("current_drawdown"),
+        (F.try_divide(F.col("last_equity"), F.col("peak")) - 1).alias("current_drawdown"),
         "max_drawdown",
         (F.col("max_drawdown") < dbl(breach_drawdown)).alias("breach"),
     )

@@ -30,3 +30,21 @@ def test_alert_history_holds_the_whole_average():
         end = datetime.date(2024, 6, 3)  # a Monday
         span = [end - datetime.timedelta(k) for k in range(1, lookback_days(StrategyParams(trend_window=window)) + 1)]
         assert sum(d.weekday() < 5 for d in span) >= window + 1
+
+
+def test_curves_that_start_at_zero_stop_no_job(spark):
+    from revertex.streaming.equity_monitor import monitor_of
+
+    start = datetime.datetime(2024, 1, 2, 10)
+    rows = [(p, start + datetime.timedelta(days=k), v) for p, own in {"zero": [0.0, 0.0], "late": [0.0, 10.0, 5.0], "sound": [100.0, 110.0, 99.0, 121.0]}.items() for k, v in enumerate(own)]
+    table = spark.createDataFrame(rows, "portfolio_id string, ts timestamp_ntz, equity double")
+    index = spark.createDataFrame([("LGX", datetime.date(2024, 1, 3), 0.1)], "index_code string, session date, ret double")
+    made = {r.portfolio_id: r for r in curves.performance_summary(table).collect()}
+    assert (made["zero"].total_return, made["zero"].max_drawdown) == (None, None)
+    assert (made["late"].total_return, made["late"].max_drawdown) == (None, -0.5)
+    assert abs(made["sound"].total_return - 0.21) < 1e-12 and abs(made["sound"].max_drawdown + 0.1) < 1e-12
+    assert sorted((r.portfolio_id, round(r.depth, 9)) for r in curves.drawdown_episodes(table).collect()) == [("late", -0.5), ("sound", -0.1)]
+    for job in (curves.tear_sheet, curves.risk_profile):
+        assert {r.portfolio_id for r in job(table, index).collect()} == {"zero", "late", "sound"}
+    assert {r.portfolio_id: r.current_drawdown for r in monitor_of(table).collect()} == {"zero": None, "late": -0.5, "sound": 0.0}
+    assert curves.rank_portfolios(curves.performance_summary(table)).count() == 3

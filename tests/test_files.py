@@ -32,9 +32,12 @@ def test_equity_curve_files_keep_names_times_and_values(spark):
     out = fresh(spark, "names")
     write_equity_curve(curves, out)
     assert sorted(map(tuple, read_equity_curve(spark, out).collect())) == sorted(rows)
-    files = glob.glob(f"{out}/*/*.csv")
+    files = glob.glob(f"{out}/export-1-*/*/*.csv")
     assert len(files) == len(names)
     assert {open(f).readline().strip() for f in files} == {"ts,equity"}
+    # Written again, the folder gives the new curves alone.
+    write_equity_curve(curves.where("portfolio_id = '007'").withColumn("equity", F.lit(1.5)), out)
+    assert {tuple(r)[::2] for r in read_equity_curve(spark, out).collect()} == {("007", 1.5)}
 
 
 def test_trade_reports_one_headed_file_per_portfolio(spark, odd):
@@ -56,15 +59,17 @@ def test_header_only_file_for_a_portfolio_without_closed_trades(spark, odd):
     from revertex.sources.files import write_trade_reports
     out = fresh(spark, "empty")
     trades = trade_log_jobs.logged_trades(spark, odd)
-    # A made-up portfolio with one still-open trade: it has no report row.
-    extra = trades.limit(1).withColumn("portfolio_id", F.lit("made-up-open")).withColumn(
-        "exit_time", F.lit(None).cast("timestamp_ntz"))
+    # Made-up portfolios with one still-open trade: they have no report row.
+    names = F.explode(F.array(F.lit("made-up-open"), F.lit("a/b=%")))
+    extra = trades.limit(1).withColumn("portfolio_id", names).withColumn("exit_time", F.lit(None).cast("timestamp_ntz"))
     everything = trades.unionByName(extra)
     report = ta.trade_report(everything, spark.createDataFrame([], "symbol string, session date, daily_sma double"))
     write_trade_reports(report, everything, ta.REPORT_COLUMNS, out)
     files = glob.glob(f"{out}/portfolio_id=made-up-open/*.csv")
     assert len(files) == 1
     assert open(files[0]).read().splitlines() == [",".join(ta.REPORT_COLUMNS)]
+    odd_name = glob.glob(f"{out}/portfolio_id=a%2Fb%3D%25/*.csv")
+    assert len(odd_name) == 1 and len(glob.glob(f"{out}/*/*.csv")) == len({r[0] for r in everything.select("portfolio_id").distinct().collect()})
 
 
 def test_curve_summary_file_rows_in_order(spark, odd):
