@@ -26,7 +26,8 @@ from revertex.llm.rows import column
 ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _START, _STOP = r"(?<![A-Za-z0-9])", r"(?![A-Za-z0-9])"
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+#: A domain has at most 127 parts; without a bound, a longer text would exhaust the matcher's stack.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,125}\.[A-Za-z]{2,}"
 IPV4 = rf"(?<![A-Za-z0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[A-Za-z0-9])"
 DATE = rf"{_START}(?:19|20)\d\d-[01]\d-[0-3]\d{_STOP}"
 PHONE = rf"(?<![A-Za-z0-9+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}{_STOP}"
@@ -38,6 +39,8 @@ ANY = "|".join((EMAIL, IPV4, DATE, PHONE, CARD))
 USUAL_CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 #: Separators within a card number that has other digits beside it; with more, any list of small numbers would hold some.
 MOST_SEPARATORS = 4
+#: No value goes on beyond these characters, so each piece that ends with one is searched by itself.
+PIECES = r"(?<=[\n,;|])"
 #: Days from 1900-01-01 on within which dates are permuted.
 DAYS = 1 << 16
 
@@ -171,17 +174,21 @@ def replaced(text: Column, pattern: Column, key: str, rest: Callable[[Column], C
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with pseudonyms in ``text``; all other columns stay.
 
-    A null text stays null, an empty one empty.  Whoever has the key can find the
+    A null text stays null, an empty one empty; repeated rows are treated alike, and an
+    empty table gives an empty one.  Whoever has the key can find the
     pseudonym of a value, so it is to be kept like a password.
     """
     text = F.col("text").cast("string")
 
-    def without_values(cards: Column) -> Column:
-        others = F.concat(F.lit("|".join((IPV4, DATE, PHONE, ""))), cards["other"])
-        return replaced(text, F.concat(F.lit(f"{EMAIL}|"), cards["usual"]), key, lambda between: replaced(between, others, key))
+    def searched(piece: Column) -> Column:
+        def without_values(cards: Column) -> Column:
+            others = F.concat(F.lit("|".join((IPV4, DATE, PHONE, ""))), cards["other"])
+            return replaced(piece, F.concat(F.lit(f"{EMAIL}|"), cards["usual"]), key, lambda between: replaced(between, others, key))
 
-    found = F.transform(F.array(card_patterns(text)), without_values)[0]  # the patterns are made once per text
-    made = F.when(text.rlike(r"[0-9@]") & text.rlike(ANY), found).otherwise(text)
+        found = F.transform(F.array(card_patterns(piece)), without_values)[0]  # the patterns are made once per piece
+        return F.when(piece.rlike(ANY), found).otherwise(piece)
+
+    made = F.when(text.rlike(r"[0-9@]") & text.rlike(ANY), F.array_join(F.transform(F.split(text, PIECES, -1), searched), "")).otherwise(text)
     return docs.select(*[made.alias(c) if c == "text" else column(c) for c in docs.columns])
 
 

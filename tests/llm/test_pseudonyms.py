@@ -69,3 +69,15 @@ def test_values_after_other_numbers(spark):
     new = run(spark, values)
     for before in ("12345678", "4000000000000000"):  # no valid card, alone or with what follows
         assert run(spark, [f"{before} {v}" for v in values]) == [f"{before} {v}" for v in new]
+
+
+def test_very_long_addresses_and_lists(spark):
+    dotted = "ann@" + "a." * 200_000 + "com"
+    made = run(spark, [dotted, "ann@" + "ab." * 200_000 + "com"])
+    assert made[0] == dotted and "ann" not in made[1]  # no part of the first could end a domain
+    cards = card_numbers(2000)
+    assert run(spark, ["\n".join(cards)]) == ["\n".join(run(spark, cards))]
+
+
+def test_empty_table(spark):
+    assert pseudonymise(spark.createDataFrame([], "doc_id long, text string"), "k").count() == 0
