@@ -352,14 +352,14 @@ def compound_equity(trades: DataFrame, capital: float = 1_000_000.0,
     return carry_equity(trades.select("session", "entry_price", unit_net.alias("unit_net")), capital, settle)
 
 
-def compounded_trades(trades: DataFrame, indicators: DataFrame, ranks: DataFrame,
+def compounded_orders(trades: DataFrame, indicators: DataFrame, ranks: DataFrame,
                       capital: float = 1_000_000.0, params: StrategyParams = DEFAULT) -> DataFrame:
-    """The trades that pass sizing, exposure cap and cash admission on each session's opening balance.
+    """Orders that pass sizing and the exposure cap on each session's opening balance, with their ``status``.
 
     A session's balance is ``capital`` plus the net result of all earlier sessions.
-    Returns the admitted trades with their final ``shares``, ``pnl`` before costs,
-    ``net_pnl`` after costs and the signal day's ``daily_sma``.  ``indicators`` is the
-    gate frame the trades come from.
+    Admitted orders have their final ``shares``, ``pnl`` before costs and ``net_pnl``
+    after costs; all have the signal day's ``daily_sma``.  ``indicators`` is the gate
+    frame the trades come from.
     """
     c = params.cost_pct
     inputs = signal_bar_inputs(
@@ -369,9 +369,9 @@ def compounded_trades(trades: DataFrame, indicators: DataFrame, ranks: DataFrame
 
     def settle(orders: DataFrame, equity: Column | float) -> DataFrame:
         capped = cap_orders(size_orders(orders, equity, params), equity, params)
+        made = F.when(F.col("status") == "admitted", F.col("final_shares"))
         return (
-            admit_orders(capped, equity, params).where(F.col("status") == "admitted")
-            .withColumn("shares", F.col("final_shares"))
+            admit_orders(capped, equity, params).withColumn("shares", made)
             .withColumn("pnl", (F.col("exit_price") - F.col("entry_price")) * F.col("shares"))
             .withColumn("net_pnl", F.col("shares") * (F.col("exit_price") * dbl(1 - c)
                                                        - F.col("entry_price") * dbl(1 + c)))
@@ -383,6 +383,12 @@ def compounded_trades(trades: DataFrame, indicators: DataFrame, ranks: DataFrame
     return settle(inputs.join(F.broadcast(balances), "session"), F.col("opening_equity"))
 
 
+def compounded_trades(trades: DataFrame, indicators: DataFrame, ranks: DataFrame,
+                      capital: float = 1_000_000.0, params: StrategyParams = DEFAULT) -> DataFrame:
+    """The admitted orders of ``compounded_orders``."""
+    return compounded_orders(trades, indicators, ranks, capital, params).where(F.col("status") == "admitted")
+
+
 def signal_funnel(signals: DataFrame, trades: DataFrame, bars: DataFrame, lengths: DataFrame,
                   params: StrategyParams = DEFAULT) -> DataFrame:
     """Diagnostic counters of the run, one row per counter.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,52 +145,6 @@ def equity_curve_of(run: StrategyRun, capital: float) -> DataFrame:
     return curve.select("ts", "equity")
 
 
-def gated_trades(run: StrategyRun, params: StrategyParams = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """The strategy's trades after sizing, the exposure cap, cash admission and the position cap.
-
-    Returns the admitted trades, re-sized to their final share count with
-    ``pnl`` before and ``net_pnl`` after costs, and the per-order admission
-    table (one row per sized order with its ``status``) for the funnel.
-    Every step is a window over one session's orders, so the work is
-    partitioned by session and bounded by the universe size per session.
-    """
-    capital = params.capital
-    sized = op.position_sizing(run.trades, run.frame, capital, params)
-    capped = op.exposure_cap(sized, run.ranks, capital, params)
-    admission = op.cash_admission(capped, capital, params)
-    orders = (
-        sized.select("symbol", "session", "entry_idx", F.col("size_fail").alias("_sized_out"))
-        .join(capped.select("symbol", "session", "entry_idx", F.col("size_fail").alias("_capped_out")),
-              ["symbol", "session", "entry_idx"], "left")
-        .join(admission.select("symbol", "session", "entry_idx", "status", "final_shares"),
-              ["symbol", "session", "entry_idx"], "left")
-        .select(
-            "symbol", "session", "entry_idx", "final_shares",
-            F.when(F.col("_sized_out") | F.coalesce(F.col("_capped_out"), F.lit(False)), "size_fail")
-            .otherwise(F.col("status")).alias("status"),
-        )
-    )
-    admitted = (
-        run.trades.drop("shares")
-        .join(orders.where(F.col("status") == "admitted").select(
-            "symbol", "session", "entry_idx", F.col("final_shares").alias("shares")),
-            ["symbol", "session", "entry_idx"])
-    )
-    capped_n = op.max_positions(admitted, run.ranks, params.max_open_positions).select(
-        "symbol", "session", "entry_idx", F.lit(True).alias("_slot"))
-    orders = orders.join(capped_n, ["symbol", "session", "entry_idx"], "left").withColumn(
-        "status", F.when((F.col("status") == "admitted") & F.col("_slot").isNull(), "position_cap")
-        .otherwise(F.col("status"))).drop("_slot")
-    c = params.cost_pct
-    final = (
-        admitted.join(capped_n, ["symbol", "session", "entry_idx"], "left_semi")
-        .withColumn("pnl", (F.col("exit_price") - F.col("entry_price")) * F.col("shares"))
-        .withColumn("net_pnl", F.col("shares") * (F.col("exit_price") * dbl(1 - c)
-                                                   - F.col("entry_price") * dbl(1 + c)))
-    )
-    return final, orders
-
-
 def _write_run_report(trades: DataFrame, out_dir: str) -> DataFrame:
     """Write the eight report columns of ``trades`` as a headed CSV, and return the trades under those names."""
     named = trades.select(
@@ -226,22 +180,25 @@ def backtest_trade_report(spark: SparkSession, data_dir: str, capital: float = D
 
 def portfolio_backtest(spark: SparkSession, data_dir: str, params: StrategyParams = DEFAULT,
                        out_dir: str | None = None) -> DataFrame:
-    """The full run as one summary table of (section, name, value) rows; its trade report is written as CSV.
+    """The full run as one summary table of (section, name, value) rows.
 
-    Signals become trades, the trades are sized on the run's capital, trimmed
-    by the gross exposure cap, admitted against cash and capped in number per
-    session; costs apply per side.  From the admitted trades come the cash
-    ledger, the minute equity curve, the headline metrics of that curve, the
+    Signals become trades.  Each session sizes them on the balance that earlier
+    sessions left, trims them by the gross exposure cap and admits them against cash;
+    costs apply per side.  These are the trades of ``backtest_trade_report``.  From them
+    come the cash ledger, the minute equity curve, that curve's headline metrics, the
     trade statistics after costs and the funnel counters.
+
+    The trade report and the curve are written as CSV to ``trade_report`` and
+    ``equity_curve`` under ``out_dir``, by default a new folder of the shared folder.
     """
     run = strategy_run(spark, data_dir, params)
-    final, orders = gated_trades(run, params)
-    # Both feed several aggregations below; each is computed once.
-    final, orders = cut_lineage(final), cut_lineage(orders)
-    sma = run.frame.withColumnRenamed("trend_sma", "daily_sma")
-    _write_run_report(op.signal_bar_inputs(final, sma, ["daily_sma"]), out_dir or new_dir(spark, "portfolio_backtest"))
-    gated = StrategyRun(run.ranks, run.bars, run.frame, final, run.lengths)
-    curve = cut_lineage(equity_curve_of(gated, params.capital).withColumn("portfolio_id", F.lit("strategy")))
+    out_dir = out_dir or new_dir(spark, "portfolio_backtest")
+    # The orders feed several results below; they are computed once.
+    orders = cut_lineage(op.compounded_orders(run.trades, run.frame, run.ranks, params.capital, params))
+    final = orders.where(F.col("status") == "admitted").drop("symbol_rank")
+    _write_run_report(final, f"{out_dir}/trade_report")
+    curve = cut_lineage(equity_curve_of(replace(run, trades=final), params.capital).withColumn("portfolio_id", F.lit("strategy")))
+    write_equity_curve(curve, f"{out_dir}/equity_curve")
     perf = performance_summary(curve, params.trading_days, params.minutes_per_day)
     ledger = op.cash_ledger(final, run.ranks, params.capital, params)
     net = F.col("net_pnl")
@@ -257,10 +214,10 @@ def portfolio_backtest(spark: SparkSession, data_dir: str, params: StrategyParam
                           F.min("balance").alias("lowest_cash"))
     signals = run.frame.where(F.col("reason").isNotNull()).select(*os_.SIGNAL_COLUMNS)
     funnel = op.signal_funnel(signals, final, run.bars, run.lengths, params)
-    gate_outs = orders.groupBy().agg(
-        F.count_if(F.col("status") == "size_fail").alias("size_fail"),
-        F.count_if(F.col("status").isin("cash_fail", "blocked")).alias("cash_fail"),
-    )
+    # Orders without a share after sizing or the exposure cap have no status.
+    without_cash, admitted = F.count_if(F.col("status").isin("cash_fail", "blocked")), F.count_if(F.col("status") == "admitted")
+    entries = run.trades.agg(F.count(F.lit(1)).alias("n")).scalar()
+    gate_outs = orders.agg(without_cash.alias("cash_fail"), (entries - admitted - without_cash).alias("size_fail"))
     funnel = (
         funnel.crossJoin(gate_outs)
         .select("counter", F.when(F.col("counter") == "size_fail", F.col("size_fail"))
@@ -280,8 +237,6 @@ def portfolio_backtest(spark: SparkSession, data_dir: str, params: StrategyParam
         .unionByName(rows(trade_rows, "trades", ["trades", "win_rate", "avg_win", "avg_loss",
                                                  "net_profit", "profit_factor"]))
         .unionByName(rows(low_cash, "cash", ["low_cash_legs", "lowest_cash"]))
-        .unionByName(rows(orders.agg(F.count_if(F.col("status") == "position_cap").alias("position_cap")),
-                          "funnel", ["position_cap"]))
         .unionByName(funnel.select(F.lit("funnel").alias("section"), F.col("counter").alias("name"),
                                    F.col("n").cast("double").alias("value")))
     )
