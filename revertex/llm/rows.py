@@ -1,4 +1,4 @@
-"""What the corpus operators share: carried rows, words and evenly cut batches."""
+"""What the corpus operators share: carried and repeated rows, words and texts."""
 
 from __future__ import annotations
 
@@ -14,6 +14,11 @@ _WORD_BYTES = bytes(
     for c in range(256)
 )
 
+#: Rows of ids that may be broadcast; beyond that, an ordinary join takes over.
+BROADCAST_ROWS = 1_000_000
+#: Repeats of a row that are made at once.
+BLOCK = 4096
+
 
 def column(name: str):
     """A top-level column by its exact name, dots and spaces included."""
@@ -33,6 +38,20 @@ def carried(docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     )
 
 
+def bounded(ids: DataFrame) -> DataFrame:
+    """Hint a broadcast of a stored table of ids if it has few enough rows."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
+def repeat_rows(rows: DataFrame, times: str, place: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, numbered from 1 in ``place``; blocks keep the arrays short."""
+    last = F.col(times).cast("long")
+    block = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((last - 1) / BLOCK))).alias("_block")
+    first = F.col("_block") * BLOCK
+    number = F.explode(F.sequence(first + 1, F.least(first + BLOCK, last))).alias(place)
+    return rows.where(last > 0).select("*", block).select("*", number).drop("_block")
+
+
 def texts(batch: pa.RecordBatch) -> list[bytes]:
     """The UTF-8 texts of an Arrow batch; a null text is empty."""
     return [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]

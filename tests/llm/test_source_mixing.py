@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from revertex.llm.source_mixing import mix, mix_report, source_targets
+from revertex.llm.source_mixing import _units, expected_copies, mix, mix_report, source_targets
 
 
 def waterfill(sizes, weights=(5, 2, 1), share=1.5, most=2):
@@ -52,6 +52,32 @@ def test_sample_comes_near_its_target(spark):
     assert mixed == Counter({k: n for k, n in sum((Counter({r.doc_id: r.copies}) for r in made), Counter()).items() if n})
 
 
+def test_unequal_lengths_share_one_sample(spark):
+    """The second source in order is sampled; its lengths have unequal odds and are ranked together."""
+    rows = [(k, "a", "w " * 50) for k in range(4000)] + [(k, "b", "w " * (4, 32, 256)[k % 3]) for k in range(10000, 19000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    expected = {r.key.source: r.expected for r in expected_copies(_units(docs)).collect()}["b"]
+    wanted = {size: expected[size.bit_length()] for size in (4, 32, 256)}
+    assert wanted[4] > wanted[256]
+    copies, n = Counter(), Counter()
+    for seed in range(3):
+        for r in mix_report(docs, seed).where("size <> 50").collect():
+            copies[r.size] += r.copies
+            n[r.size] += 1
+    assert {size: copies[size] / n[size] for size in n} == pytest.approx(wanted, abs=0.02)
+
+
+def test_null_and_repeated_ids_do_not_tie(spark):
+    """Made-up sources whose rows share an id, or id and text."""
+    rows = [(None, "a", f"w{k} " * 10) for k in range(400)] + [(None, "b", "same " * 10)] * 400 + [(7, "c", f"x{k} " * 10) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(3)
+    made = mix(docs).groupBy("source").count().collect()
+    target = waterfill({"a": 4000, "b": 4000, "c": 4000})
+    assert {r.source: r["count"] * 10 for r in made} == pytest.approx(target, rel=0.01)
+    report = mix_report(docs).collect()
+    assert len(report) == 1200 and all(r.taken <= 20 for r in report) and sum(r.taken for r in report) == sum(r["count"] * 10 for r in made)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mix_report(empty).count() == 0 and mix(empty).count() == 0
