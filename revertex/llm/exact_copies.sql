@@ -1,7 +1,7 @@
 SELECT doc_id,
        max(doc_id) OVER same AS keep_id,
        count(*) OVER same AS group_size,
-       doc_id = max(doc_id) OVER same AS kept,
+       row_number() OVER (PARTITION BY coalesce(text, '') ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
        sha256(coalesce(text, '')) AS text_sha256
 FROM documents
 WINDOW same AS (PARTITION BY coalesce(text, ''))
