@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,25 +21,32 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from revertex.llm import bagminhash
-from revertex.llm.rows import carried, texts
+from revertex.llm.rows import bounded, carried, texts
 from revertex.session import cut_lineage
 
 SIMILARITY = 0.8
-#: Rows of ids that may be broadcast; beyond that, an ordinary join takes over.
-BROADCAST_ROWS = 1_000_000
 #: Texts of a bucket that are compared in one task.
 BLOCK = 2048
 
 
-def bounded(ids: DataFrame) -> DataFrame:
-    """Hint a broadcast of a stored table of ids if it has few enough rows."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+def told_apart(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``document`` (the columns to keep), ``text``, and ``row``: ``doc_id`` and 128 bits of the text's hash.
+
+    So rows are told apart although an id may be null, repeated, or have several texts.
+    """
+    row = F.struct(
+        F.col("document.doc_id").cast("long").alias("doc_id"),
+        F.xxhash64("text").alias("low"),
+        F.xxhash64(F.lit(1), "text").alias("high"),
+    )
+    return carried(docs, keep or ["doc_id"]).withColumn("row", row)
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``same`` (digest of all shingles, null without words) and ``bands``."""
+    """``row``, ``same`` (128-bit digest of all shingles, null without words) and ``bands``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -50,25 +57,21 @@ def sketch(docs: DataFrame) -> DataFrame:
                 bands = iter(bagminhash.band_values(bagminhash.signatures(some)) if some else ())
                 same = [xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in bags]
                 made = pa.array([next(bands) if len(x) else None for x in bags], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [b.column("doc_id"), pa.array(same, pa.binary()), made], names=["doc_id", "same", "bands"]
-                )
+                yield pa.RecordBatch.from_arrays([b.column("row"), pa.array(same, pa.binary()), made], names=["row", "same", "bands"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, same binary, bands array<long>")
+    return told_apart(docs).select("row", "text").mapInArrow(run, "row struct<doc_id:long,low:long,high:long>, same binary, bands array<long>")
 
 
-def bags_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and ``bag`` (sorted 32-bit shingle hashes) of the documents whose id is in ``ids``."""
+def bags_of(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``id`` and ``bag`` (sorted 32-bit shingle hashes) of the documents in ``rows``, which has ``row`` and ``id``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             made = pa.array([x.tobytes() for x in bagminhash.shingles(texts(b))], pa.binary())
             yield pa.RecordBatch.from_arrays([b.column("id"), made], names=["id", "bag"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    # A repeated doc_id stands for one text; rows with another text under the same id keep the smallest bag.
-    return rows.join(bounded(ids), "id", "left_semi").mapInArrow(run, "id long, bag binary")
+    found = told_apart(docs).join(bounded(rows), "row").select("id", "text").mapInArrow(run, "id binary, bag binary")
+    return found.groupBy("id").agg(F.min("bag").alias("bag"))  # a repeated row gives its bag again
 
 
 def similar(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
@@ -81,7 +84,7 @@ def similar(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
             yield b.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     a, b = (bags.select(F.col("id").alias(k), F.col("bag").alias(f"bag_{k}")) for k in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "bag_a", "bag_b").mapInArrow(run, "a long, b long")
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "bag_a", "bag_b").mapInArrow(run, "a binary, b binary")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def _between_components(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     sizes = np.array([len(b) for b in bags])
     known, place = np.unique(np.concatenate(bags), return_inverse=True)
     first = np.cumsum(sizes) - sizes
-    ids, component = rows["id"].to_numpy(), rows["component"].to_numpy()
+    ids, component = rows["id"].to_numpy(), pd.factorize(rows["component"])[0]
     names, count = np.unique(component, return_counts=True)
     found = []
     for k in np.flatnonzero(component != names[count.argmax()]):
@@ -118,7 +121,7 @@ def _between_components(rows: pd.DataFrame, least: float) -> pd.DataFrame:
         for j in near[np.unique(component[near], return_index=True)[1]]:
             found.append((ids[k], ids[j]))
             component = np.where(component == component[j], component[k], component)
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    return pd.DataFrame(found, columns=["a", "b"])
 
 
 def remaining_links(buckets: DataFrame, labels: DataFrame, bags: DataFrame, least: float) -> DataFrame:
@@ -142,61 +145,73 @@ def remaining_links(buckets: DataFrame, labels: DataFrame, bags: DataFrame, leas
     return (
         rows.join(bags, "id")
         .groupBy("band", "value", "i", "j")
-        .applyInPandas(lambda g: _between_components(g, least), "a long, b long")
+        .applyInPandas(lambda g: _between_components(g, least), "a binary, b binary")
     )
 
 
-def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id`` and ``class_id``, the smallest ``doc_id`` of its group.
-
-    A document belongs to a group if it is at least ``least`` similar to one of
-    its members, by shingles of five words and their counts.  A text of one to
-    four words equals only texts of the same words.  A null text, or one without
-    words, is alone.  Repeated rows share their class; an empty table gives an
-    empty one.
-    """
+def groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """One row per row of ``docs``: ``row`` as in ``told_apart``, and ``group``, null for a text without words."""
     sketches = cut_lineage(sketch(docs))
     distinct = cut_lineage(
-        sketches.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+        sketches.where("same is not null").groupBy(F.col("same").alias("id")).agg(F.min("row").alias("row"), F.first("bands").alias("bands"))
     )
     placed = distinct.select("id", F.posexplode("bands").alias("band", "value"))
     leader = F.min(F.struct(F.xxhash64("id", "band"), F.col("id").alias("id")))["id"]
     shared = placed.groupBy("band", "value").agg(leader.alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = cut_lineage(placed.join(shared, ["band", "value"]).select("id", "band", "value", "leader"))
     pairs = cut_lineage(buckets.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
-    bags = cut_lineage(bags_of(docs, cut_lineage(buckets.select("id").distinct())).groupBy("id").agg(F.min("bag").alias("bag")))
+    compared = cut_lineage(distinct.select("row", "id").join(buckets.select("id").distinct(), "id", "left_semi"))
+    bags = cut_lineage(bags_of(docs, compared))
     links = cut_lineage(similar(pairs, bags, least))
     labels = components(links)
     more = cut_lineage(remaining_links(buckets.select("id", "band", "value"), labels, bags, least))
     if not more.isEmpty():
         labels = components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
-    classes = distinct.join(labels, "id", "left").select("same", F.coalesce("component", "id").alias("class_id"))
-    return sketches.select("doc_id", "same").join(classes, "same", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
+    linked = labels.select(F.col("id").alias("same"), "component")
+    return sketches.select("row", "same").join(linked, "same", "left").select("row", F.coalesce("component", "same").alias("group"))
+
+
+def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id`` and ``class_id``, the smallest ``doc_id`` of its group.
+
+    A document belongs to a group if it is at least ``least`` similar to one of
+    its members, by shingles of five words and their counts.  A text of one to
+    four words equals only texts of the same words.  A null text, or one without
+    words, is alone.  Texts are linked, not ids, so an id that repeats with unlike
+    texts joins nothing.  A group whose smallest id also leads another group, or
+    that has only null ids, is named by a negative number made from its texts.
+    Rows with neither id nor words have no class.  An empty table gives an empty one.
+    """
+    alone = F.col("row.doc_id").cast("string").cast("binary")
+    rows = cut_lineage(groups(docs, least).select("row.doc_id", F.coalesce("group", alone).alias("group")))
+    made = F.xxhash64("group").bitwiseOR(F.lit(-(1 << 63)))
+    classes = (
+        rows.where("group is not null")
+        .groupBy("group")
+        .agg(F.min("doc_id").alias("first"))
+        .withColumn("first", F.coalesce("first", made))
+        .withColumn("led", F.count(F.lit(1)).over(Window.partitionBy("first")))
     )
+    named = classes.select("group", F.when(F.col("led") > 1, made).otherwise(F.col("first")).alias("class_id"))
+    return rows.join(named, "group", "left").select("doc_id", "class_id")
 
 
 def without_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """One row of each group, with its own columns: that of the smallest ``doc_id``, null last.
 
-    Texts are told apart by their digest, so a ``doc_id`` may be null, repeated,
-    or stand for several texts.  Of rows that repeat ``doc_id`` and text, one
-    stays.  Rows with a null text, or one without words, all stay.
+    A ``doc_id`` may be null, repeated, or stand for several texts.  Of rows that
+    repeat ``doc_id`` and text, one stays.  Rows with a null text, or one without
+    words, all stay.
     """
-    rows = carried(docs).withColumn("digest", F.xxhash64("text"))
-    some = rows.where(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"))
-    place = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), F.col("document.doc_id").alias("doc_id"))
-    known = some.groupBy("digest").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n"))
-    classes = near_duplicates(some.select(F.col("digest").alias("doc_id"), "text"), least)
-    classes = classes.groupBy(F.col("doc_id").alias("digest")).agg(F.min("class_id").alias("class_id"))
-    placed = cut_lineage(known.join(classes, "digest"))
-    kept = placed.groupBy("class_id").agg(F.min(F.struct("place", "digest", "n")).alias("kept")).select("kept.*")
-    kept = cut_lineage(kept)
-    # Texts of a single row stay where they are; of the others that are kept, one row is taken.
-    gone = cut_lineage(placed.select("digest").join(kept.where("n = 1"), "digest", "left_anti"))
-    repeated = cut_lineage(kept.where("n > 1").select("place", "digest"))
-    one = some.withColumn("place", place).join(bounded(repeated), ["place", "digest"], "left_semi").dropDuplicates(["digest"])
-    single = rows.join(bounded(gone), "digest", "left_anti")
+    known = cut_lineage(groups(docs, least).where("group is not null").groupBy("group", "row").agg(F.count(F.lit(1)).alias("n")))
+    place = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row", "n")
+    kept = cut_lineage(known.groupBy("group").agg(F.min(place).alias("kept")).select("kept.row", "kept.n"))
+    # A row that is kept and does not repeat stays where it is; of repeated ones, one is taken.
+    gone = cut_lineage(known.select("row").join(kept.where("n = 1"), "row", "left_anti"))
+    repeated = cut_lineage(kept.where("n > 1").select("row"))
+    rows = told_apart(docs, docs.columns)
+    single = rows.join(bounded(gone), "row", "left_anti")
+    one = rows.join(bounded(repeated), "row", "left_semi").dropDuplicates(["row"])
     return single.select("document.*").union(one.select("document.*"))
 
 

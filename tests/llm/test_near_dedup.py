@@ -82,6 +82,16 @@ def test_one_row_of_each_group(spark):
     assert sorted(map(repr, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(repr, expected))
 
 
+def test_repeated_ids_join_no_unlike_texts(spark):
+    a, b = (" ".join(f"{x}{k}" for k in range(60)) for x in "ab")
+    rows = [(5, a), (5, b), (6, a), (7, b), (None, "c d"), (None, "c d"), (8, None), (5, ""), (9, f"{a} end"), (None, None)]
+    docs = spark.createDataFrame([(*r, k) for k, r in enumerate(rows)], "doc_id long, text string, place long")
+    made = {(r.doc_id, r.class_id) for r in near_dedup.near_duplicates(docs).collect()}
+    of = lambda doc_id: {c for d, c in made if d == doc_id}
+    assert of(6) == of(9) and of(6) < of(5) and of(7) < of(5) and len(of(5)) == 3 and of(6) != of(7)
+    assert of(8) == {8} and len(of(None)) == 2 and not (of(None) - {None}) & of(5)
+
+
 def test_links_missed_by_leaders():
     """Two texts that are alike, in a bucket whose other texts are not like them."""
     import pandas as pd
