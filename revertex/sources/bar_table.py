@@ -2,7 +2,8 @@
 
 Layout under ``root``::
 
-    bars/session=<yyyy-MM-dd>/   the clean bars, partitioned by session
+    bars/session=<yyyy-MM-dd>/   the clean bars of a build, partitioned by session
+    merged/commit_id=.../session=.../   the bars that each later commit brought
     files/                       ledger: every bar file applied, with its commit id
     commits/                     per commit and session: rows written, files covered
     quarantine/                  chosen files that gave a build no usable row
@@ -12,17 +13,17 @@ sessions already recorded in ``commits/`` are not written again, and a batch
 that stopped midway is rewritten whole, because a session partition is only
 replaced when the job writing it commits (dynamic partition overwrite).
 
-``upsert`` applies a batch of newly delivered files.  The choice of file per
-ticker-day is re-made over every file seen so far; a ticker-day whose chosen
-file changes is replaced whole, by rewriting the sessions it belongs to.  The
-rows of a ticker-day therefore always come from one file.  A batch whose files
-are all in the ledger already changes nothing, so re-running a batch (or
-restarting after a stop between the bars write and the ledger write) neither
-loses nor doubles rows.
+``upsert`` applies a batch of newly delivered files.  A ticker-day whose chosen
+file is among them gets that file's bars, beside the older ones: no stored bar is
+written again.  ``read`` takes each ticker-day whole from the commit of its chosen
+file, so its rows always come from one file.  The ledger entry is written last
+and makes a commit count.  Bars of a batch that stopped before it are never read,
+and a batch whose files are all in the ledger changes nothing, so re-running a
+batch neither loses nor doubles rows.
 
 Scale notes.  The only values that reach the driver are session dates, which
-the calendar bounds.  A batch reads only its own files' rows plus the existing
-rows of the sessions it touches, never the whole table.
+the calendar bounds.  A batch reads its own files' rows and the listing of the
+files seen so far, and writes only the bars that it brings.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from revertex.session import cut_lineage
-from revertex.sources.bar_files import select_bar_files
+from revertex.sources.bar_files import path_session, path_symbol, select_bar_files
 from revertex.sources.bars import BAR_COLUMNS, empty_bar_files, ingest_bars
 from revertex.sources.tables import BAR_FILES, MINUTE_BARS
 
@@ -53,6 +54,9 @@ _BARS = T.StructType([
     T.StructField("ms_of_day", T.LongType()), T.StructField("session", T.DateType()),
 ])
 
+_MERGED = T.StructType([*_BARS, T.StructField("commit_id", T.StringType())])
+_MERGE = "merge-"
+
 _QUARANTINE = "path string, symbol string, session date, n_rows bigint, reason string"
 
 
@@ -79,6 +83,7 @@ class BarTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.bars_dir = f"{self.root}/bars"
+        self.merged_dir = f"{self.root}/merged"
         self.files_dir = f"{self.root}/files"
         self.commits_dir = f"{self.root}/commits"
         self.quarantine_dir = f"{self.root}/quarantine"
@@ -100,7 +105,8 @@ class BarTable:
         return self._read(self.files_dir, schema)
 
     def _emptied_sessions(self) -> list:
-        latest = self.commits().groupBy("session").agg(F.max_by("n_rows", "committed_at").alias("n"))
+        builds = self.commits().where(~F.col("commit_id").startswith(_MERGE))
+        latest = builds.groupBy("session").agg(F.max_by("n_rows", "committed_at").alias("n"))
         return [r["session"] for r in latest.where(F.col("n") == 0).select("session").collect()]
 
     def read(self) -> DataFrame:
@@ -109,7 +115,25 @@ class BarTable:
         emptied = self._emptied_sessions()
         if emptied:
             bars = bars.where(~F.col("session").isin(emptied))
-        return bars.select(*BAR_COLUMNS)
+        ledger = self.ledger()
+        merges = ledger.where(F.col("commit_id").startswith(_MERGE))
+        if merges.isEmpty():
+            return bars.select(*BAR_COLUMNS)
+        chosen = select_bar_files(ledger).select("path", F.lit(True).alias("_chosen"))
+        ticker_days = (
+            merges.select("path", path_symbol("path").alias("symbol"), path_session("path").alias("session"), "commit_id")
+            .join(chosen, "path", "left")
+            .groupBy("symbol", "session", "commit_id").agg(F.count("_chosen").alias("_chosen"))
+        )
+        # Few ticker-days are ever replaced, so the bars meet a short list.
+        replaced = ticker_days.where("_chosen = 0").select("symbol", "session", "commit_id")
+        merged = (
+            self._read(self.merged_dir, _MERGED)
+            .join(F.broadcast(merges.select("commit_id").distinct()), "commit_id", "left_semi")
+            .join(replaced, ["symbol", "session", "commit_id"], "left_anti")
+        )
+        built = bars.join(ticker_days.where("_chosen > 0").select("symbol", "session"), ["symbol", "session"], "left_anti")
+        return built.select(*BAR_COLUMNS).unionByName(merged.select(*BAR_COLUMNS))
 
     # ------------------------------------------------------------ writing
 
@@ -181,39 +205,24 @@ class BarTable:
             batch_files.select(*BAR_FILES.fieldNames()).dropDuplicates(["path"])
             .join(ledger.select("path"), "path", "left_anti")
         )
+        # Files only join the choice, so a ticker-day changes when its chosen file is new.
+        chosen = select_bar_files(ledger.unionByName(new_files)).select("path", F.lit(True).alias("_chosen"))
         # Cut from the ledger it was compared against: the ledger grows during this call.
-        new_files = cut_lineage(new_files)
+        new_files = cut_lineage(new_files.join(chosen, "path", "left"))
         if new_files.isEmpty():
             return False
-        seen = ledger.unionByName(new_files)
-        before = select_bar_files(ledger).select("symbol", "session", F.col("path").alias("_old"))
-        after = select_bar_files(seen)
-        changed = (
-            after.join(before, ["symbol", "session"], "left")
-            .where(F.col("_old").isNull() | (F.col("_old") != F.col("path")))
-            .select("symbol", "session", "path")
+        changed = new_files.where("_chosen").drop("_chosen")
+        commit_id = f"{_MERGE}{uuid.uuid4().hex[:12]}"
+        (
+            ingest_bars(batch_rows, changed).withColumn("commit_id", F.lit(commit_id))
+            .hint("rebalance", F.col("session"))
+            .write.mode("append").partitionBy("commit_id", "session").parquet(self.merged_dir)
         )
-        sessions = [r["session"] for r in changed.select("session").distinct().collect()]
-        commit_id = f"upsert-{uuid.uuid4().hex[:12]}"
-        if sessions:
-            new_bars = ingest_bars(batch_rows, changed.select("path").join(seen, "path"))
-            kept = (
-                self.read().where(F.col("session").isin(sessions))
-                .join(changed.select("symbol", "session"), ["symbol", "session"], "left_anti")
-                .select(*BAR_COLUMNS)
-            )
-            staged = kept.unionByName(new_bars.select(*BAR_COLUMNS))
-            staged = cut_lineage(staged)
-            self._write_sessions(staged)
-            per_session = (
-                self.spark.createDataFrame([(s,) for s in sessions], "session date")
-                .join(staged.groupBy("session").agg(F.count(F.lit(1)).alias("n_rows")), "session", "left")
-                .join(changed.groupBy("session").agg(F.count(F.lit(1)).alias("n_files")), "session", "left")
-                .select("session", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-                        F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"))
-            )
-            self._record(commit_id, per_session, new_files)
-        else:
-            self._record(commit_id, self.spark.createDataFrame([], "session date, n_rows bigint, n_files bigint"),
-                         new_files)
+        written = self._read(f"{self.merged_dir}/commit_id={commit_id}", _BARS)
+        per_session = (
+            changed.groupBy(path_session("path").alias("session")).agg(F.count(F.lit(1)).alias("n_files"))
+            .join(written.groupBy("session").agg(F.count(F.lit(1)).alias("n_rows")), "session", "left")
+            .select("session", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "n_files")
+        )
+        self._record(commit_id, per_session, new_files)
         return True

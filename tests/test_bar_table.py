@@ -1,5 +1,6 @@
 """The stored bars table equals the batch ingest, whatever the batches, and re-runs change nothing."""
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from revertex.plans import bar_jobs
 from revertex.session import checkpoint_root
 from revertex.sources.bar_table import BarTable
-from revertex.sources.tables import Tables
+from revertex.sources.tables import BAR_FILES, Tables
 
 
 def fresh_root(spark, name):
@@ -72,3 +73,17 @@ def test_stopped_build_resumes(spark, odd):
     want.where(kept).write.partitionBy("session").parquet(half.bars_dir)
     assert same_rows(bar_jobs.ingest_bars(spark, odd, f"{root}/half"), want)
     assert same_rows(half.quarantine(), bar_jobs.empty_bar_files(spark, odd))
+
+
+def test_a_later_file_leaves_stored_bars_in_place(spark):
+    """Made-up files of one session, one at a time: each bar is written once, and a better file replaces its ticker-day."""
+    table = BarTable(spark, fresh_root(spark, "in-place"))
+    stored = set()
+    for k, (path, price) in enumerate([("bars/A/A_20240102.csv", 1.0), ("bars/B/B_20240102.csv", 2.0), ("bars/A/A_20240102.parquet", 3.0)]):
+        files = spark.createDataFrame([(path, 1, dt.datetime(2024, 1, 3, k))], BAR_FILES)
+        rows = spark.sql(f"SELECT '{path}' AS file_path, '2024-01-02 10:00' AS timestamp, {price}D AS close")
+        assert table.upsert(files, rows) and not table.upsert(files, rows)
+        kept = set(table.read().inputFiles())
+        assert stored < kept
+        stored = kept
+    assert sorted((r.symbol, r.close) for r in table.read().collect()) == [("A", 3.0), ("B", 2.0)]
