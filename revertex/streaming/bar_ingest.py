@@ -17,17 +17,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from revertex.session import cut_lineage
 from revertex.sources.bar_table import DELIVERY, BarTable
 
 
 def start_bar_ingest(spark: SparkSession, delivery_dir: str, table_root: str, checkpoint_dir: str,
                      files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the stream that merges the deliveries of ``delivery_dir`` into the table at ``table_root``."""
+    """Start the stream that merges the deliveries of ``delivery_dir`` into the table at ``table_root``.
+
+    A bar file's rows must come in one micro-batch.  Where a delivery spreads them over
+    several files, ``files_per_trigger`` must take in the whole delivery.
+    """
     table = BarTable(spark, table_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.apply(cut_lineage(batch))  # written once: the merge reads the files and their rows apart
+        table.apply(batch)
 
     delivered = (
         spark.readStream.schema(DELIVERY)
