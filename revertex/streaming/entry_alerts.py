@@ -93,6 +93,7 @@ class EntryAlerts:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         (
             batch.select(*BAR_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+            .hint("rebalance", F.col("session"))  # few files per session, however many tasks read the batch
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("session", "batch_id").parquet(self.bars_dir)
         )
