@@ -275,17 +275,28 @@ def position_marks(trades: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def trade_excursions(trades: DataFrame, bars: DataFrame) -> DataFrame:
-    """How far each closed trade's price ran above and below its entry while it was held, and when."""
+    """How far each closed trade's price ran above and below its entry while it was held, and when.
+
+    A ticker-day's bars travel as one array, which a minute-bar session bounds, so a
+    trade meets them in one row and is never copied per bar.
+    """
     high, low = (F.when(is_valid_price(c), F.col(c)) for c in ("high", "low"))
-    top, bottom = F.greatest(high, low), F.least(high, low)
+    per_day = bars.groupBy("symbol", "session").agg(F.collect_list(
+        F.struct("ts", F.greatest(high, low).alias("top"), F.least(high, low).alias("bottom"))
+    ).alias("_bars"))
+    closed = trades.where(F.col("exit_time").isNotNull()).select(
+        "trade_id", "portfolio_id", "symbol", "entry_price", "entry_time", "exit_time", F.to_date("entry_time").alias("session")
+    )
+    held = F.filter("_bars", lambda b: (b["ts"] >= F.col("entry_time")) & (b["ts"] < F.col("exit_time")))
     # The least (price, ts) pair is the earliest time of the extreme price; the top is negated for that.
-    reached = spanned_bars(trades, bars, ["high", "low"]).groupBy("trade_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.when(top.isNotNull(), F.struct((-top).alias("price"), "ts"))).alias("best"),
-        F.min(F.when(bottom.isNotNull(), F.struct(bottom.alias("price"), "ts"))).alias("worst"),
+    best = F.transform("_held", lambda b: F.when(b["top"].isNotNull(), F.struct((-b["top"]).alias("price"), b["ts"].alias("ts"))))
+    worst = F.transform("_held", lambda b: F.when(b["bottom"].isNotNull(), F.struct(b["bottom"].alias("price"), b["ts"].alias("ts"))))
+    reached = closed.join(per_day, ["symbol", "session"], "left").withColumn("_held", held).select(
+        "trade_id", "portfolio_id", "symbol", "entry_price", F.when(F.col("_held").isNotNull(), F.size("_held")).cast("bigint").alias("n"),
+        F.array_min(best).alias("best"), F.array_min(worst).alias("worst"),
     )
-    return trades.where(F.col("exit_time").isNotNull()).join(reached, "trade_id", "left").select(
-        "trade_id", "portfolio_id", "symbol", F.coalesce("n", F.lit(0)).alias("n_bars"),
+    return reached.select(
+        "trade_id", "portfolio_id", "symbol", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_bars"),
         (F.try_divide(-F.col("best.price"), F.col("entry_price")) - 1).alias("best_pct"), F.col("best.ts").alias("best_ts"),
         (F.try_divide(F.col("worst.price"), F.col("entry_price")) - 1).alias("worst_pct"), F.col("worst.ts").alias("worst_ts"),
     )

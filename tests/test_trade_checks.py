@@ -32,6 +32,14 @@ def test_excursions(spark):
     assert got[4] == (1, None, at(30), None, at(30))
 
 
+def test_excursions_keep_one_row_per_trade(spark, capsys):
+    trades = spark.createDataFrame([(1, "p", "ABC", at(30), at(33), 10.0, 11.0, 1, 1.0)], SCHEMA)
+    ta.trade_excursions(trades, spark.sql(BARS)).explain()
+    plan = capsys.readouterr().out
+    # A copy per time bucket or a sort of (trade, bar) pairs would grow with both tables.
+    assert "Join" in plan and "Generate" not in plan and "SortAggregate" not in plan
+
+
 def test_audit(spark):
     rows = [
         (1, "p", "ABC", at(30), at(33), 10.004, 11.0, 10, 9.96),
