@@ -87,3 +87,20 @@ def test_a_later_file_leaves_stored_bars_in_place(spark):
         assert stored < kept
         stored = kept
     assert sorted((r.symbol, r.close) for r in table.read().collect()) == [("A", 3.0), ("B", 2.0)]
+
+
+def test_merge_into_a_built_table(spark):
+    """Made-up files: a build, then a file that isn't chosen, then a better one."""
+    table = BarTable(spark, fresh_root(spark, "built"))
+
+    def file(path, price):
+        rows = spark.sql(f"SELECT '{path}' AS file_path, '2024-01-02 10:00' AS timestamp, {price}D AS close")
+        return spark.createDataFrame([(path, 1, dt.datetime(2024, 1, 3))], BAR_FILES), rows
+
+    def closes():
+        return sorted((r.symbol, r.close) for r in table.read().collect())
+
+    (a, a_rows), (b, b_rows) = file("bars/A/A_20240102.parq", 1.0), file("bars/B/B_20240102.parq", 2.0)
+    table.build(a_rows.unionByName(b_rows), a.unionByName(b))
+    assert table.upsert(*file("bars/A/A_20240102.csv", 9.0)) and closes() == [("A", 1.0), ("B", 2.0)]
+    assert table.upsert(*file("bars/A/A_20240102.parquet", 3.0)) and closes() == [("A", 3.0), ("B", 2.0)]
