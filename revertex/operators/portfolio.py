@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from revertex.functions.columns import at_time_of_day, day_sequence, dbl, is_valid_price, is_weekday
 from revertex.params import DEFAULT, StrategyParams
-from revertex.session import cut_lineage, new_dir
+from revertex.session import cut_lineage
 
 ORDER = ["entry_idx", "symbol_rank"]
 
@@ -317,24 +317,37 @@ def carry_equity(trades: DataFrame, capital: float,
 
     ``settle(trades, equity)`` returns the trades made on that opening equity, with
     their ``net_pnl``.  Equity enters share counts through a floor, so the recurrence
-    has no closed form.  The trades are written once, partitioned by session; then one
-    small aggregation per session runs in date order and reads only that session's
-    partition.  The driver carries the equity and one row per session, and the calendar
-    bounds the number of steps.
+    has no closed form.  Each pass settles all open sessions at once on assumed
+    balances and chains their results.  A session is final when its balance was assumed
+    rightly and all earlier ones are final, so a pass settles at least one more session.
+    Results are nearly in proportion to the balance, so a few passes settle all.
+
+    ``trades`` is read in every pass and should be a stored table.  The driver carries
+    one row per session.
     """
     spark = trades.sparkSession
-    path = new_dir(spark, "carry_equity")
-    trades.repartition("session").write.partitionBy("session").parquet(path)
-    by_session = spark.read.schema(trades.schema).parquet(path)
-    sessions = [r["session"] for r in by_session.select("session").distinct().orderBy("session").collect()]
-    rows = []
-    equity = float(capital)
-    for s in sessions:
-        made = settle(by_session.where(F.col("session") == F.lit(s)), equity)
-        total = made.agg(F.count(F.lit(1)).alias("n"), F.sum("net_pnl").alias("net")).first()
-        net = float(total["net"] or 0.0)
-        rows.append((s, equity, int(total["n"]), net, equity + net))
-        equity += net
+    sessions = [r["session"] for r in trades.select("session").distinct().orderBy("session").collect()]
+    assumed = dict.fromkeys(sessions, float(capital))
+    # Added up in one order, so that a session gives the same result in every pass.
+    net = F.aggregate(F.array_sort(F.array_compact(F.collect_list("net_pnl"))), dbl(0.0), lambda total, x: total + x)
+    rows, equity = [], float(capital)
+    while assumed:
+        balances = spark.createDataFrame(list(assumed.items()), "session date, opening_equity double")
+        made = settle(trades.join(F.broadcast(balances), "session"), F.col("opening_equity"))
+        totals = {r["session"]: r for r in made.groupBy("session").agg(F.count(F.lit(1)).alias("n"), net.alias("net")).collect()}
+        known, opening, open_sessions = True, equity, {}
+        for s, guess in assumed.items():
+            n, result = (totals[s]["n"], totals[s]["net"]) if s in totals else (0, 0.0)
+            known = known and opening == guess
+            if known:
+                rows.append((s, opening, n, result, opening + result))
+                equity = opening + result
+            else:
+                open_sessions[s] = opening
+                if guess and abs(opening - guess) > 0.001 * abs(guess):
+                    result *= opening / guess
+            opening += result
+        assumed = open_sessions
     return spark.createDataFrame(
         rows, "session date, opening_equity double, n_trades bigint, net_pnl double, closing_equity double")
 

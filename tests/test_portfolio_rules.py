@@ -4,6 +4,8 @@ import datetime as dt
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from revertex.operators import portfolio as op
 
 D1, D2 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
@@ -106,6 +108,26 @@ def test_compound_equity_matches_the_recurrence(spark):
         equity += net
 
 
+def test_balances_of_many_sessions_settle_in_few_passes(spark):
+    rnd = random.Random(3)
+    days = [D1 + dt.timedelta(days=k) for k in range(120)]
+    rows = [(d, rnd.choice([0.5, 12.0, 99.99, 250.0]), rnd.choice([0.7, 0.9, 1.05, 1.3])) for d in days for _ in range(4)]
+    trades = spark.createDataFrame(rows, "session date, price double, growth double").cache()
+    passes = []
+
+    def settle(orders, equity):
+        passes.append(equity)
+        return orders.withColumn("net_pnl", F.floor(0.05 * equity / F.col("price")) * F.col("price") * (F.col("growth") - 1))
+
+    got = op.carry_equity(trades, 30_000.0, settle).orderBy("session").collect()
+    equity = 30_000.0
+    for r, d in zip(got, days, strict=True):
+        net = sum(math.floor(0.05 * equity / p) * p * (g - 1) for s, p, g in rows if s == d)
+        assert math.isclose(r["opening_equity"], equity) and math.isclose(r["net_pnl"], net, rel_tol=1e-9, abs_tol=1e-6)
+        equity += net
+    assert len(passes) < 20
+
+
 def test_compounded_trades_size_each_session_on_the_balance_left_before(spark):
     orders = [(s, D1 if i % 2 else D2, e, p) for i, (s, _, e, p, *_) in enumerate(make_orders(seed=5))]
     rows = [(s, d, e, p, p * (1.3 if i % 3 else 0.8)) for i, (s, d, e, p) in enumerate(orders)]
