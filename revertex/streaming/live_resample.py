@@ -11,6 +11,9 @@ two at most, so it never closes a bucket that may still get a bar.
 
 A bucket is published once the feed has moved on by ``delay`` and a bucket's width.  When a
 feed rests, a row with nothing but its arrival time (``quiet_feed``) moves it on.
+
+Every micro-batch writes a state file and an output file per state partition, whatever it
+holds, and Spark cannot join such partitions.  So a new stream gets one per core.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revertex.operators.bar_quality import bucket_start, bucket_values
+from revertex.session import setting
 from revertex.sources.bars import PRICE_COLUMNS
 
 FEED = (
@@ -69,7 +73,8 @@ def start_live_resample(spark: SparkSession, source_dir: str, out_dir: str, chec
     made = open_buckets.groupBy("symbol", "session", bucket_start(width_minutes).alias("bucket_ts"), "due").agg(
         *bucket_values(), F.count("bar_idx").alias("_bars")
     )
-    return _start(made.where("_bars > 0").select(*BUCKET_COLUMNS), out_dir, checkpoint_dir, available_now)
+    with setting(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
+        return _start(made.where("_bars > 0").select(*BUCKET_COLUMNS), out_dir, checkpoint_dir, available_now)
 
 
 def start_late_bars(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, width_minutes: int = WIDTH_MINUTES,

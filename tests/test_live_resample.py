@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revertex.operators.bar_quality import resample_bars
 from revertex.plans.bar_jobs import clean_bars
-from revertex.session import checkpoint_root
+from revertex.session import checkpoint_root, setting
 from revertex.streaming.live_resample import BUCKET_COLUMNS, late_bar_counts, quiet_feed, start_late_bars, start_live_resample
 
 
@@ -52,3 +52,12 @@ def test_equals_batch_when_nothing_is_late(spark, odd):
     bars = clean_bars(spark, odd).where(F.col("session") <= F.lit("2024-01-05").cast("date"))
     made, late, _ = run(spark, [bars.withColumn("arrived", F.col("ts"))], dt.datetime(2024, 2, 20))
     assert same(made, resample_bars(bars)) and late.isEmpty()
+
+
+def test_a_new_stream_keeps_one_state_partition_per_core(spark, odd, tmp_path):
+    clean_bars(spark, odd).limit(50).withColumn("arrived", F.col("ts")).write.parquet(f"{tmp_path}/in")
+    with setting(spark, "spark.sql.shuffle.partitions", "23"):
+        start_live_resample(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/ckpt").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "23"
+    parts = [p for p in (tmp_path / "ckpt/state/0").iterdir() if p.name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
