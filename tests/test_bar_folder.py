@@ -1,5 +1,7 @@
 """A made-up vendor folder: mixed column types, CSV, a corrupt file and one without times."""
 
+import datetime as dt
+
 import pandas as pd
 
 from revertex.plans import bar_jobs
@@ -26,3 +28,20 @@ def test_mixed_folder(spark, tmp_path):
         ("B", 0, 34_260_000, 2.5, 7.0), ("B", 1, 34_320_000, None, 8.0),
     ]
     assert {r.symbol for r in spark.read.parquet(f"{out}/empty_files").collect()} == {"C", "D"}
+
+
+def test_many_small_files_share_a_task(spark, tmp_path):
+    (tmp_path / "bars/AAA").mkdir(parents=True)
+    for k in range(400):  # made-up days of one bar each
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=k)
+        text = f"date,ms_of_day,open\n{day:%Y%m%d},36000000,{k + 1}\n"
+        (tmp_path / f"bars/AAA/AAA_{day:%Y%m%d}.csv").write_text(text)
+    context = spark.sparkContext
+    context.setJobGroup("small-files", "")
+    try:
+        assert bar_jobs.load_bar_folder(spark, str(tmp_path)).count() == 400
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("small-files") for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 2 * context.defaultParallelism
